@@ -70,6 +70,18 @@ def floor_hour(ts) -> Column:
     )
 
 
+def epoch_seconds(ts) -> Column:
+    """Whole seconds since 1970-01-01 00:00 on the wall clock, ignoring every zone.
+
+    ``timestamp_diff`` and ``unix_timestamp`` consult the session zone, which
+    turns a skipped daylight-saving hour into a shorter difference.
+    """
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    return (days * F.lit(86400) + F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60)
+            + F.second(c)).cast("long")
+
+
 def shift_hours(ts, hours: int) -> Column:
     """Add a fixed number of hours (no daylight saving, no zone rules)."""
     return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(hours))
