@@ -82,6 +82,21 @@ def epoch_seconds(ts) -> Column:
             + F.second(c)).cast("long")
 
 
+def epoch_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 on the wall clock, ignoring every zone."""
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = days * F.lit(86400) + F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60)
+    frac = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    return whole * F.lit(1_000_000) + frac
+
+
+def hours_between(start, end) -> Column:
+    """``end - start`` in hours as a double, zone-free."""
+    return ((epoch_micros(end) - epoch_micros(start)).cast("double")
+            / F.lit(3_600_000_000.0))
+
+
 def shift_hours(ts, hours: int) -> Column:
     """Add a fixed number of hours (no daylight saving, no zone rules)."""
     return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(hours))
