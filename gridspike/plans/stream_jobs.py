@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridspike.models import spike_model as sm
+from gridspike.plans import model_jobs
 from gridspike.session import new_work_dir
 from gridspike.sources import tables
 from gridspike.streaming import derived
 from gridspike.streaming.price_stream import PriceLandingStream, landed_lines_stream
+from gridspike.streaming.weather_stream import WeatherPayloadStream, payload_stream
 
 
 def _price_stream(spark: SparkSession, root: str, purpose: str) -> PriceLandingStream:
@@ -46,3 +49,19 @@ def stream_region_month_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary.current(stream)
 
 
+
+
+def stream_live_risk(spark: SparkSession, root: str) -> DataFrame:
+    model = model_jobs.saved_model(spark, root, sm.NOWCAST)
+    stream = _price_stream(spark, root, "live-risk")
+    risk = derived.LiveRisk(model, tables.weather_store(spark, root))
+    stream.on_applied.append(risk)
+    stream.run(_landing(spark, root))
+    return risk.current(stream)
+
+
+def stream_weather_payloads(spark: SparkSession, root: str) -> DataFrame:
+    stream = WeatherPayloadStream(spark, new_work_dir(spark, "weather-stream"),
+                                  tables.weather_store(spark, root))
+    stream.run(payload_stream(spark, root, glob="weather_payloads.parquet"))
+    return stream.stored()

@@ -85,3 +85,52 @@ class RegionMonthSummary:
         return (stream.spark.read.parquet(self._path(stream))
                 .select("region", "month", "avg_price", "avg_demand", "spike_count",
                         "negative_count", "rows"))
+
+
+class LiveRisk:
+    """Scores the stream's inserted intervals with a saved spike model.
+
+    After each step the series it touched are re-featured over their stored
+    rows (a late line changes its neighbours' previous and rolling prices) and
+    their inserted intervals with a known previous price are scored again; the
+    scores of other series are carried over.
+    """
+
+    def __init__(self, model, weather_table: DataFrame):
+        self.model = model
+        self.weather = weather_table
+
+    def _steps(self, stream: PriceLandingStream) -> list[str]:
+        fs, p, jvm = store._fs(stream.spark, stream._p("risk"))
+        if not fs.exists(p):
+            return []
+        return sorted(st.getPath().getName()[len("step="):] for st in fs.listStatus(p)
+                      if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+
+    def __call__(self, stream: PriceLandingStream, step: str) -> None:
+        from gridspike.models import spike_model as sm
+        from gridspike.operators import features as feat
+        stage = _stage(stream, step)
+        if stage is None:
+            return
+        regions = stage.select("region").distinct()
+        stored = stream.stored().join(regions, "region", "left_semi")
+        features = feat.scoreable(feat.build_features(stored, self.weather))
+        inserted = stream.inserted().select("region", "settlement_date")
+        fresh = sm.score(self.model, features.join(inserted, ["region", "settlement_date"],
+                                                   "left_semi"))
+        fresh = fresh.select("region", "settlement_date", "rrp", "probability", "predicted")
+        prior = [s for s in self._steps(stream) if s < step]
+        if prior:
+            kept = (stream.spark.read.parquet(stream._p("risk", prior[-1]))
+                    .join(regions, "region", "left_anti"))
+            fresh = kept.unionByName(fresh)
+        fresh.write.mode("overwrite").parquet(stream._p("risk", step))
+
+    def current(self, stream: PriceLandingStream) -> DataFrame:
+        steps = self._steps(stream)
+        if not steps:
+            return stream.spark.createDataFrame(
+                [], "region string, settlement_date timestamp_ntz, rrp decimal(10,2), "
+                    "probability double, predicted int")
+        return stream.spark.read.parquet(stream._p("risk", steps[-1]))
