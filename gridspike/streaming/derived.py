@@ -17,10 +17,7 @@ from gridspike.streaming.price_stream import PriceLandingStream
 
 
 def _stage(stream: PriceLandingStream, step: str) -> DataFrame | None:
-    path = stream._p("stage", step)
-    if not store.exists(stream.spark, path):
-        return None
-    return stream.spark.read.parquet(path)
+    return stream.stage(step)
 
 
 class SpikeAlerts:

@@ -33,6 +33,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridspike.functions import calendar as cal
 from gridspike.operators import ingest
@@ -43,6 +44,10 @@ log = logging.getLogger("gridspike.streaming")
 STORED_COLUMNS = ["id", "region", "settlement_date", "total_demand", "rrp", "period_type",
                   "created_at"]
 INSERTED_COLUMNS = STORED_COLUMNS + ["batch_id", "line_no", "landed_at"]
+STAGE_SCHEMA = T.StructType(
+    [f for f in tables.PRICE_STORE.fields]
+    + [T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
+       T.StructField("landed_at", T.TimestampNTZType()), T.StructField("month", T.StringType())])
 
 
 def landed_lines_stream(spark: SparkSession, path: str, glob: str | None = None,
@@ -76,6 +81,13 @@ class PriceLandingStream:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    def stage(self, step: str) -> DataFrame | None:
+        """The rows of the months step ``step`` rewrote, as merged by that step."""
+        path = self._p("stage", step)
+        if not store.exists(self.spark, path):
+            return None
+        return self.spark.read.schema(STAGE_SCHEMA).parquet(path)
+
     def _read(self, name: str, schema=None) -> DataFrame | None:
         path = self._p(name)
         if not store.exists(self.spark, path):
@@ -83,12 +95,17 @@ class PriceLandingStream:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.option("basePath", path).parquet(path)
 
+    def _has_rows(self, name: str) -> bool:
+        fs, p, _ = store._fs(self.spark, self._p(name))
+        return bool(fs.exists(p)) and any(
+            st.getPath().getName().startswith("month=") for st in fs.listStatus(p))
+
     def _done(self, step: str) -> bool:
         return store.exists(self.spark, f"{self._p('done', step)}/_SUCCESS")
 
     # -- views -------------------------------------------------------------
     def inserted(self) -> DataFrame:
-        df = self._read("inserted")
+        df = self._read("inserted", STAGE_SCHEMA) if self._has_rows("inserted") else None
         if df is None:
             return self.spark.createDataFrame([], self.initial.schema).select(
                 *STORED_COLUMNS, F.lit(None).cast("long").alias("batch_id"),
@@ -162,9 +179,7 @@ class PriceLandingStream:
             row = self.spark.read.parquet(path).first()
         else:
             ids = [self.initial.agg(F.max("id")).first()[0] or 0]
-            ins = self._read("inserted")
-            if ins is not None:
-                ids.append(ins.agg(F.max("id")).first()[0] or 0)
+            ids.append(self.inserted().agg(F.max("id")).first()[0] or 0)
             wm = lines.agg(F.max("landed_at")).first()[0]
             df = self.spark.createDataFrame([(max(ids) + 1, wm)],
                                             "base long, watermark timestamp_ntz")
@@ -219,7 +234,7 @@ class PriceLandingStream:
                           F.col("_month").alias("month")))
         stage = self._p("stage", step)
         merged.write.mode("overwrite").partitionBy("month").parquet(stage)
-        staged = self.spark.read.parquet(stage)
+        staged = self.stage(step)
         if staged.limit(1).count():
             store.overwrite_partitions(staged, self._p("inserted"), ("month",))
 
