@@ -10,7 +10,7 @@ code generation and a junk field thousands of characters long costs one regex.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STAMP_DASH = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -83,3 +83,39 @@ def parse_decimal(text, precision: int = 10, scale: int = 2) -> Column:
     rounded = _rounded_plain_decimal(t, scale, precision - scale)
     ok = number_status(t, precision, scale) == F.lit(NUMBER_OK)
     return F.when(ok, rounded.cast(f"decimal({precision},{scale})"))
+
+
+def with_parsed_number(df: DataFrame, text: str, value: str, status: str,
+                       precision: int = 10, scale: int = 2) -> DataFrame:
+    """Add ``value`` (:func:`parse_decimal`) and ``status`` (:func:`number_status`).
+
+    Same results as the two column functions, but each regular expression runs
+    once per row: the parts are computed in one projection and combined in the
+    next. (The optimizer keeps projections apart when merging them would
+    repeat an expensive expression.)
+    """
+    t = F.col(text)
+    int_digits = precision - scale
+    p_plain, p_int, p_frac = f"_{value}_plain", f"_{value}_int", f"_{value}_frac"
+    p_round = f"_{value}_round"
+    d = df.select("*",
+                  t.rlike(PLAIN_DECIMAL).alias(p_plain),
+                  F.regexp_extract(t, r"^-?0*([0-9]*)", 1).alias(p_int),
+                  F.rpad(F.substring(F.regexp_extract(t, r"\.([0-9]+)$", 1), 1, scale + 1),
+                         scale + 1, "0").alias(p_frac))
+    sign = F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    int_text = F.when(F.col(p_int) == F.lit(""), F.lit("0")).otherwise(F.col(p_int))
+    exact = F.concat(sign, int_text, F.lit("."), F.col(p_frac)).cast(
+        f"decimal({int_digits + 1 + scale + 1},{scale + 1})")
+    fits = F.col(p_plain) & (F.length(F.col(p_int)) <= F.lit(int_digits + 1))
+    d = d.withColumn(p_round, F.when(fits, F.round(exact, scale)))
+    limit = F.lit(10 ** int_digits)
+    st = (F.when(t.isNull(), F.lit(NUMBER_NULL))
+          .when(~F.col(p_plain), F.lit(NUMBER_BAD))
+          .when(F.col(p_round).isNull() | (F.abs(F.col(p_round)) >= limit),
+                F.lit(NUMBER_OUT_OF_RANGE))
+          .otherwise(F.lit(NUMBER_OK)))
+    d = d.withColumn(status, st)
+    d = d.withColumn(value, F.when(F.col(status) == F.lit(NUMBER_OK),
+                                   F.col(p_round).cast(f"decimal({precision},{scale})")))
+    return d.drop(p_plain, p_int, p_frac, p_round)

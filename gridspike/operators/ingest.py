@@ -35,33 +35,33 @@ REASONS = ("missing_region", "bad_timestamp", "bad_demand", "demand_out_of_range
 def type_lines(landing: DataFrame) -> DataFrame:
     """Add typed columns, ``valid``, the first failing ``reason`` and its ``raw_value``.
 
-    One output row per input row: copies stay copies.
+    One output row per input row: copies stay copies. Each field is parsed
+    once per row (see :func:`parsing.with_parsed_number`).
     """
-    ts = P.parse_stamp("settlement_date")
-    demand_status = P.number_status("total_demand")
-    price_status = P.number_status("rrp")
+    d = landing.select("batch_id", "line_no", "landed_at", "region",
+                       F.col("settlement_date").alias("settlement_text"),
+                       F.col("total_demand").alias("_demand_text"),
+                       F.col("rrp").alias("_price_text"), "period_type")
+    d = d.withColumn("settlement_date", P.parse_stamp("settlement_text"))
+    d = P.with_parsed_number(d, "_demand_text", "total_demand", "_demand_status")
+    d = P.with_parsed_number(d, "_price_text", "rrp", "_price_status")
+    demand_status, price_status = F.col("_demand_status"), F.col("_price_status")
     region_missing = F.col("region").isNull()
-    stamp_bad = ts.isNull()
+    stamp_bad = F.col("settlement_date").isNull()
     reason = (F.when(region_missing, F.lit(REASONS[0]))
               .when(stamp_bad, F.lit(REASONS[1]))
               .when(demand_status == P.NUMBER_BAD, F.lit(REASONS[2]))
               .when(demand_status == P.NUMBER_OUT_OF_RANGE, F.lit(REASONS[3]))
               .when(price_status == P.NUMBER_BAD, F.lit(REASONS[4]))
               .when(price_status == P.NUMBER_OUT_OF_RANGE, F.lit(REASONS[5])))
-    raw = (F.when(region_missing, F.lit(None).cast("string"))
-           .when(stamp_bad, F.col("settlement_date"))
-           .when(demand_status.isin(P.NUMBER_BAD, P.NUMBER_OUT_OF_RANGE), F.col("total_demand"))
-           .when(price_status.isin(P.NUMBER_BAD, P.NUMBER_OUT_OF_RANGE), F.col("rrp")))
-    return landing.select(
-        "batch_id", "line_no", "landed_at", "region",
-        F.col("settlement_date").alias("settlement_text"),
-        ts.alias("settlement_date"),
-        P.parse_decimal("total_demand").alias("total_demand"),
-        P.parse_decimal("rrp").alias("rrp"),
-        "period_type",
-        reason.alias("reason"),
-        raw.alias("raw_value"),
-    ).withColumn("valid", F.col("reason").isNull())
+    d = d.withColumn("reason", reason)
+    raw = (F.when(F.col("reason") == F.lit(REASONS[1]), F.col("settlement_text"))
+           .when(F.col("reason").isin(REASONS[2], REASONS[3]), F.col("_demand_text"))
+           .when(F.col("reason").isin(REASONS[4], REASONS[5]), F.col("_price_text")))
+    return d.select(
+        "batch_id", "line_no", "landed_at", "region", "settlement_text", "settlement_date",
+        "total_demand", "rrp", "period_type", "reason", raw.alias("raw_value"),
+        F.col("reason").isNull().alias("valid"))
 
 
 def parse_price_lines(landing: DataFrame) -> DataFrame:
