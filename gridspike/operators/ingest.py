@@ -83,9 +83,17 @@ def file_status(typed: DataFrame) -> DataFrame:
 
 
 def accepted_lines(typed: DataFrame) -> DataFrame:
-    """Typed lines of accepted files (all their lines are valid)."""
-    bad_files = typed.where(~F.col("valid")).select("batch_id").distinct()
-    return typed.join(bad_files, "batch_id", "left_anti")
+    """Typed lines of accepted files (all their lines are valid).
+
+    Validity is counted per file by an aggregate and joined back: a filter on
+    ``valid`` would be pushed below the typing projection and re-evaluate the
+    whole parse inside the scan.
+    """
+    good_files = (typed.groupBy("batch_id")
+                  .agg(F.count_if(~F.col("valid")).alias("_bad"))
+                  .where(F.col("_bad") == 0)
+                  .select("batch_id"))
+    return typed.join(good_files, "batch_id", "left_semi")
 
 
 def _load_order():
@@ -148,8 +156,8 @@ def merge_insert_new(stored: DataFrame, landing: DataFrame, loaded_at) -> DataFr
 
 def price_line_violations(landing: DataFrame, batches: DataFrame) -> DataFrame:
     """Every distinct invalid line with its first failing check and raw text."""
-    bad = (type_lines(landing).where(~F.col("valid"))
-           .dropDuplicates(["batch_id", "line_no"]))
+    bad = (type_lines(landing).dropDuplicates(["batch_id", "line_no"])
+           .where(~F.col("valid")))
     names = batches.select("batch_id", "file_name")
     return (bad.join(names, "batch_id", "left")
             .select("batch_id", "line_no", "file_name", "reason", "raw_value"))
@@ -208,8 +216,8 @@ def conflicting_revisions(typed: DataFrame) -> DataFrame:
 
 def file_latency(typed: DataFrame) -> DataFrame:
     """Per file: parsed-stamp range, landing time and delay after the last interval."""
-    lines = (typed.where(F.col("settlement_date").isNotNull())
-             .dropDuplicates(["batch_id", "line_no"]))
+    lines = (typed.dropDuplicates(["batch_id", "line_no"])
+             .where(F.col("settlement_date").isNotNull()))
     return (lines.groupBy("batch_id")
             .agg(F.min("region").alias("region"),
                  F.count(F.lit(1)).alias("lines"),
@@ -228,7 +236,7 @@ def distinct_landed_intervals(typed: DataFrame, rsd: float = 0.01,
     under ``2 * exact_below`` get an exact count instead, computed only over
     their own lines, so small series are exact and large ones stay cheap.
     """
-    valid = typed.where(F.col("valid")).dropDuplicates(["batch_id", "line_no"])
+    valid = typed.dropDuplicates(["batch_id", "line_no"]).where(F.col("valid"))
     est = (valid.groupBy("region")
            .agg(F.count(F.lit(1)).alias("lines"),
                 F.approx_count_distinct("settlement_date", rsd).alias("_approx")))
