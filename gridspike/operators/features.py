@@ -146,3 +146,17 @@ def weather_coverage_by_month(joined: DataFrame) -> DataFrame:
                     (F.col("rows") - F.col("with_weather")).alias("without_weather"),
                     "extreme_rows")
             .orderBy("month"))
+
+
+def temperature_band_prices(joined: DataFrame, width: int = 5) -> DataFrame:
+    """Mean price and spike rate per temperature band and peak flag.
+
+    ``band_low`` is the band's lower edge (``floor(t / width) * width``);
+    rows without a temperature form the NULL band.
+    """
+    band = (F.floor(F.col("temperature_2m") / F.lit(width)) * F.lit(width)).cast("int")
+    return (joined
+            .groupBy(band.alias("band_low"), cal.peak_flag(TS).alias("is_peak_hour"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 mean_double("rrp").alias("avg_price"),
+                 F.avg(flags.spike_flag("rrp").cast("double")).alias("spike_rate")))

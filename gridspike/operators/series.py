@@ -212,3 +212,15 @@ def spike_episodes(prices: DataFrame, keys: Sequence[str] = KEYS, ts: str = TS,
                  F.max(price).alias("max_rrp"),
                  mean_double(price).alias("avg_rrp"))
             .drop("_k1", "_k2"))
+
+
+def episode_profile(episodes: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Per series and season of the episode start: count and length of spike episodes."""
+    length = F.col("intervals")
+    return (episodes
+            .groupBy(*keys, cal.season("episode_start").alias("season"))
+            .agg(F.count(F.lit(1)).alias("episodes"),
+                 F.sum(length).cast("long").alias("spike_intervals"),
+                 F.avg(length.cast("double")).alias("avg_intervals"),
+                 F.max(length).alias("max_intervals"),
+                 F.count_if(length >= F.lit(3)).alias("episodes_3_plus")))

@@ -116,3 +116,13 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def extreme_temperature_prices(spark: SparkSession, root: str) -> DataFrame:
     return feat.extreme_temperature_prices(features_frame(spark, root))
+
+
+def temperature_band_prices(spark: SparkSession, root: str) -> DataFrame:
+    joined = feat.join_hourly(_prices(spark, root).select("region", "settlement_date", "rrp"),
+                              tables.weather_store(spark, root))
+    return feat.temperature_band_prices(joined)
+
+
+def spike_episode_profile(spark: SparkSession, root: str) -> DataFrame:
+    return series.episode_profile(series.spike_episodes(_prices(spark, root)))

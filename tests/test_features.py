@@ -15,7 +15,8 @@ from tests.compare import assert_same, duck
 QUERIES = ["calendar_features", "price_flags", "join_hourly_weather", "weather_coverage_by_month",
            "lag_and_rolling_price", "rolling_mean_excluding_current",
            "latest_scoreable_interval", "interval_at_or_latest", "interval_gaps",
-           "spike_episodes", "split_summary", "extreme_temperature_prices"]
+           "spike_episodes", "split_summary", "extreme_temperature_prices",
+           "temperature_band_prices", "spike_episode_profile"]
 
 
 @pytest.fixture(scope="module")
