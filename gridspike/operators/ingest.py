@@ -146,17 +146,23 @@ def stamp_ids(rows: DataFrame, stored: DataFrame, loaded_at) -> DataFrame:
             .drop("_off"))
 
 
-def merge_insert_new(stored: DataFrame, landing: DataFrame, loaded_at) -> DataFrame:
-    """The stored table after inserting the unseen keys of accepted landed files."""
+def merge_insert_new(stored: DataFrame, landing: DataFrame, loaded_at,
+                     typed: DataFrame | None = None) -> DataFrame:
+    """The stored table after inserting the unseen keys of accepted landed files.
+
+    ``typed`` may pass lines already typed by :func:`type_lines`.
+    """
     cols = ["id", "region", "settlement_date", "total_demand", "rrp", "period_type", "created_at"]
-    typed = type_lines(landing)
+    typed = type_lines(landing) if typed is None else typed
     added = stamp_ids(new_rows(first_landed(typed), stored), stored, loaded_at).select(*cols)
     return stored.select(*cols).unionByName(added)
 
 
-def price_line_violations(landing: DataFrame, batches: DataFrame) -> DataFrame:
+def price_line_violations(landing: DataFrame, batches: DataFrame,
+                          typed: DataFrame | None = None) -> DataFrame:
     """Every distinct invalid line with its first failing check and raw text."""
-    bad = (type_lines(landing).dropDuplicates(["batch_id", "line_no"])
+    typed = type_lines(landing) if typed is None else typed
+    bad = (typed.dropDuplicates(["batch_id", "line_no"])
            .where(~F.col("valid")))
     names = batches.select("batch_id", "file_name")
     return (bad.join(names, "batch_id", "left")

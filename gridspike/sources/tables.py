@@ -91,3 +91,19 @@ def weather_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "weather_store")
+
+
+def read_weather_json(spark: SparkSession, path: str) -> DataFrame:
+    """Landed weather replies as JSON documents (one reply per file) in the payload shape.
+
+    The reply's own fields are ``latitude``, ``longitude``, ``timezone`` and
+    ``hourly``; ``payload_id`` and ``fetched_at`` come from the landing and
+    may be absent, in which case they are NULL.
+    """
+    return spark.read.schema(WEATHER_PAYLOADS).option("multiLine", "true").json(path)
+
+
+def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
+    """Declare a fixed-schema Parquet table at ``path``; a no-op when it exists."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{path}'")

@@ -166,6 +166,8 @@ class PriceLandingStream:
             else:
                 closing = closing.where(F.col("_landed") < cal.ntz_literal(wm))
         closing_lines = typed.join(closing.select("batch_id"), "batch_id", "left_semi")
+        closing_lines.write.mode("overwrite").parquet(self._p("closing", step))
+        closing_lines = self.spark.read.parquet(self._p("closing", step))
         self._write_decisions(closing_lines, step)
         self._merge(closing_lines, step, marks["base"])
         for hook in self.on_applied:
