@@ -45,3 +45,8 @@ def mean_double_over(x, window, scale: int = 2) -> Column:
     unit = 10 ** scale
     cents = (F.sum(c).over(window) * F.lit(unit)).cast("double")
     return F.try_divide(cents, (F.count(c).over(window) * F.lit(unit)).cast("double"))
+
+
+def round_half_up(x, scale: int = 2) -> Column:
+    """Round half away from zero to ``scale`` places (decimal inputs stay exact)."""
+    return F.round(_col(x), scale)
