@@ -47,6 +47,9 @@ def train_and_evaluate(spark: SparkSession, root: str, fs: sm.FeatureSet,
         model = sm.fit(train, fs, learner)
         path = model_dir(spark, root, fs)
         sm.save(model, f"{path}/model")
+        spark.createDataFrame([(i, n) for i, n in enumerate(sm.input_names(model))],
+                              "position int, name string").coalesce(1).write.mode(
+            "overwrite").parquet(f"{path}/inputs")
         scored = sm.score(model, test)
         reports = f"{path}/reports"
         scored.write.mode("overwrite").parquet(f"{reports}/test_scores")
@@ -69,11 +72,19 @@ def train_and_evaluate(spark: SparkSession, root: str, fs: sm.FeatureSet,
 
 
 def saved_model(spark: SparkSession, root: str, fs: sm.FeatureSet) -> PipelineModel:
-    """Load the model saved for ``root`` and ``fs``, training it first if absent."""
-    path = f"{model_dir(spark, root, fs)}/model"
-    if not store.exists(spark, f"{path}/metadata"):
+    """Load the model saved for ``root`` and ``fs`` with its input order.
+
+    Trains and saves it first when absent. The saved input order must match
+    the order inside the loaded pipeline.
+    """
+    base = model_dir(spark, root, fs)
+    if not store.exists(spark, f"{base}/inputs/_SUCCESS"):
         train_and_evaluate(spark, root, fs)
-    return sm.load(path)
+    model = sm.load(f"{base}/model")
+    order = [r.name for r in spark.read.parquet(f"{base}/inputs").orderBy("position").collect()]
+    if order != sm.input_names(model):
+        raise RuntimeError(f"saved input order {order} does not match the model at {base}")
+    return model
 
 
 def train_nowcast_model(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +123,7 @@ def live_spike_risk(spark: SparkSession, root: str) -> DataFrame:
     scored = sm.score(model, latest)
     risk = F.col("probability") * F.lit(100.0)
     return scored.select("region", "settlement_date", "rrp", risk.alias("risk_pct"),
-                         ev.band_of(risk / F.lit(100.0)).alias("risk_band"),
+                         ev.band_of(risk, (30.0, 70.0)).alias("risk_band"),
                          (risk > F.lit(50.0)).alias("alert"))
 
 
@@ -122,9 +133,13 @@ def feature_importance_report(spark: SparkSession, root: str) -> DataFrame:
     return now.unionByName(fore)
 
 
-def compare_feature_sets(spark: SparkSession, root: str,
-                         learner: sm.Learner = sm.Learner()) -> DataFrame:
-    """Hold-out AUC of the same learner on three input sets."""
+def compare_feature_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out AUC of the same learner, weighting and split on three input sets.
+
+    The nowcast and forecast-only models are the saved ones (trained on the
+    same rows with the same settings); the variant without temperature is
+    fitted here.
+    """
     features = _features(spark, root).persist()
     try:
         out = None
@@ -132,7 +147,8 @@ def compare_feature_sets(spark: SparkSession, root: str,
             rows = sm.model_rows(features, fs)
             train = rows.where(F.col("split") == "train")
             test = rows.where(F.col("split") == "test")
-            model = sm.fit(train, fs, learner)
+            model = (sm.fit(train, fs) if fs is sm.FORECAST_NO_TEMP
+                     else saved_model(spark, root, fs))
             auc = ev.roc_auc(sm.score(model, test), label="is_spike", score="probability")
             counts = rows.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                               F.count_if(F.col("split") == "test").alias("test_rows"))
@@ -147,8 +163,9 @@ def compare_feature_sets(spark: SparkSession, root: str,
 
 
 def forecast_threshold_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """Alert-threshold sweep on the forecast-only model's test probabilities."""
     fs = sm.FORECAST_ONLY
     rows = sm.model_rows(_features(spark, root), fs)
-    model = sm.fit(rows.where(F.col("split") == "train"), fs)
+    model = saved_model(spark, root, fs)
     scored = sm.score(model, rows.where(F.col("split") == "test"))
     return ev.probability_sweep(scored)
