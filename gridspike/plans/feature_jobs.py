@@ -95,7 +95,7 @@ def write_feature_table(features: DataFrame, path: str) -> None:
     (features
      .withColumn("month", cal.year_month("settlement_date"))
      .sortWithinPartitions("month", "region", "settlement_date")
-     .write.mode("overwrite").partitionBy("month").parquet(path))
+     .write.mode("errorifexists").partitionBy("month").parquet(path))
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:

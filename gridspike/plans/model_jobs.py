@@ -29,10 +29,19 @@ OUTPUT = ["region", "settlement_date", "is_spike", "probability", "predicted"]
 
 
 def model_dir(spark: SparkSession, root: str, fs: sm.FeatureSet) -> str:
+    """Folder of the trained versions of ``fs`` for the tables under ``root``."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/models/{tag}/{fs.name}"
 
 
+def latest_model_path(spark: SparkSession, root: str, fs: sm.FeatureSet) -> str | None:
+    """The newest complete training run (its input order written last), if any."""
+    base = model_dir(spark, root, fs)
+    done = [n for n, _ in store.versions(spark, base)
+            if store.exists(spark, f"{store.version_path(base, n)}/inputs/_SUCCESS")]
+    return store.version_path(base, done[-1]) if done else None
+
+
 def _features(spark, root):
     return feature_jobs.features_frame(spark, root)
 
@@ -45,26 +54,27 @@ def train_and_evaluate(spark: SparkSession, root: str, fs: sm.FeatureSet,
         train = rows.where(F.col("split") == "train")
         test = rows.where(F.col("split") == "test")
         model = sm.fit(train, fs, learner)
-        path = model_dir(spark, root, fs)
-        sm.save(model, f"{path}/model")
+        base = model_dir(spark, root, fs)
+        taken = [n for n, _ in store.versions(spark, base)]
+        path = store.version_path(base, (max(taken) + 1) if taken else 1)
+        model.write().save(f"{path}/model")
         spark.createDataFrame([(i, n) for i, n in enumerate(sm.input_names(model))],
-                              "position int, name string").coalesce(1).write.mode(
-            "overwrite").parquet(f"{path}/inputs")
+                              "position int, name string").coalesce(1).write.parquet(
+            f"{path}/inputs")
         scored = sm.score(model, test)
         reports = f"{path}/reports"
-        scored.write.mode("overwrite").parquet(f"{reports}/test_scores")
+        scored.write.parquet(f"{reports}/test_scores")
         result = spark.read.parquet(f"{reports}/test_scores")
         confusion = ev.confusion_matrix(result, label="is_spike")
-        confusion.write.mode("overwrite").parquet(f"{reports}/confusion")
-        ev.classification_report(confusion).write.mode("overwrite").parquet(
-            f"{reports}/classification")
-        ev.roc_auc(result, label="is_spike", score="probability").write.mode(
-            "overwrite").parquet(f"{reports}/roc_auc")
+        confusion.write.parquet(f"{reports}/confusion")
+        ev.classification_report(confusion).write.parquet(f"{reports}/classification")
+        ev.roc_auc(result, label="is_spike", score="probability").write.parquet(
+            f"{reports}/roc_auc")
         (result.where((F.col("is_spike") == 1) & (F.col("predicted") == 0))
          .select("region", "settlement_date", "rrp", "rrp_prev_interval", "total_demand",
                  "probability")
-         .write.mode("overwrite").parquet(f"{reports}/missed_spikes"))
-        sm.importances(model, fs.name).write.mode("overwrite").parquet(f"{reports}/importances")
+         .write.parquet(f"{reports}/missed_spikes"))
+        sm.importances(model, fs.name).write.parquet(f"{reports}/importances")
         log.info("trained %s, saved to %s", fs.name, path)
         return result.select(*OUTPUT)
     finally:
@@ -77,9 +87,10 @@ def saved_model(spark: SparkSession, root: str, fs: sm.FeatureSet) -> PipelineMo
     Trains and saves it first when absent. The saved input order must match
     the order inside the loaded pipeline.
     """
-    base = model_dir(spark, root, fs)
-    if not store.exists(spark, f"{base}/inputs/_SUCCESS"):
+    base = latest_model_path(spark, root, fs)
+    if base is None:
         train_and_evaluate(spark, root, fs)
+        base = latest_model_path(spark, root, fs)
     model = sm.load(f"{base}/model")
     order = [r.name for r in spark.read.parquet(f"{base}/inputs").orderBy("position").collect()]
     if order != sm.input_names(model):

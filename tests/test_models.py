@@ -74,7 +74,8 @@ def test_nowcast_job_end_to_end(spark, sf001):
     assert n > 0
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert scored.where(F.col("predicted") != (F.col("probability") > 0.5).cast("int")).count() == 0
-    auc = spark.read.parquet(model_jobs.model_dir(spark, sf001, sm.NOWCAST) + "/reports/roc_auc")
+    auc = spark.read.parquet(model_jobs.latest_model_path(spark, sf001, sm.NOWCAST)
+                             + "/reports/roc_auc")
     assert auc.first().auc > 0.6
     scores = model_jobs.score_feature_table(spark, sf001)
     again = model_jobs.score_feature_table(spark, sf001)
