@@ -180,8 +180,7 @@ class PriceLandingStream:
         if store.exists(self.spark, f"{path}/_SUCCESS"):
             row = self.spark.read.parquet(path).first()
         else:
-            ids = [self.initial.agg(F.max("id")).first()[0] or 0]
-            ids.append(self.inserted().agg(F.max("id")).first()[0] or 0)
+            ids = [self._initial_max_id(), self.inserted().agg(F.max("id")).first()[0] or 0]
             wm = lines.agg(F.max("landed_at")).first()[0]
             df = self.spark.createDataFrame([(max(ids) + 1, wm)],
                                             "base long, watermark timestamp_ntz")
@@ -189,6 +188,15 @@ class PriceLandingStream:
             row = self.spark.read.parquet(path).first()
         return {"base": row.base, "watermark": row.watermark}
 
+    def _initial_max_id(self) -> int:
+        """The largest id stored before the stream began, read once and kept in state."""
+        path = f"{self.root}/initial_max_id"
+        if not store.exists(self.spark, f"{path}/_SUCCESS"):
+            top = self.initial.agg(F.max("id")).first()[0] or 0
+            self.spark.createDataFrame([(int(top),)], "max_id long").write.mode(
+                "errorifexists").parquet(path)
+        return self.spark.read.parquet(path).first().max_id
+
     def _write_decisions(self, closing_lines: DataFrame, step: str) -> None:
         first_bad = F.min_by(F.col("reason"), F.when(~F.col("valid"), F.col("line_no")))
         d = (closing_lines.groupBy("batch_id")
