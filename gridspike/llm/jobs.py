@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspike.llm import byte_bpe, exact_dups, near_dups, packing, repeats, toxicity as toxicity_model
+from gridspike.llm import byte_bpe, exact_dups, licenses, near_dups, packing, repeats, toxicity as toxicity_model
 from gridspike.llm.staging import read_table
 
 SEQUENCE_TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +27,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_dups.near_duplicates(read_table(spark, root, "documents"), shingle_words=2, percent=80)
 
 
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Find license mentions in every document."""
+    return licenses.license_mentions(read_table(spark, root, "documents"))
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens."""
     return packing.packed_documents(read_table(spark, root, "documents"), tokenizer_file(SEQUENCE_TOKENIZER))
