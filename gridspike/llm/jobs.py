@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspike.llm import byte_bpe, exact_dups, licenses, near_dups, packing, repeats, toxicity as toxicity_model
+from gridspike.llm import byte_bpe, exact_dups, licenses, near_dups, packing, repeats, toxicity as toxicity_model, vector_dups, warc
 from gridspike.llm.staging import read_table
 
 SEQUENCE_TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +27,16 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_dups.near_duplicates(read_table(spark, root, "documents"), shingle_words=2, percent=80)
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives and read them back."""
+    return warc.archived(read_table(spark, root, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Group embeddings of one label whose cosine is 0.98 or more."""
+    return vector_dups.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """Find license mentions in every document."""
     return licenses.license_mentions(read_table(spark, root, "documents"))
