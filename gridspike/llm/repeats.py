@@ -230,11 +230,14 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor_words: int =
 
     ``docs`` has text_id and text (bytes); ``windows`` consecutive windows start at ``start``.
     """
-    runs = staged(docs.mapInArrow(_anchored(window, anchor_words), _RUNS), "anchored-runs")
+    every = staged(docs.mapInArrow(_anchored(window, anchor_words), _RUNS), "anchored-runs")
+    # Most anchors occur once; only the others go on.
+    again = every.groupBy("anchor").count().where("count > 1").select("anchor")
+    runs = staged(every.join(again, "anchor", "left_semi"), "shared-runs")
     passages = runs.groupBy("anchor", "passage").agg(
         F.count("*").alias("places"), F.min(F.struct("text_id", "start", "windows")).alias("one"))
-    anchors = passages.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("places").alias("total"))
-    shared = staged(passages.join(anchors.where("total > 1"), "anchor"), "shared-passages")
+    anchors = passages.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    shared = staged(passages.join(anchors, "anchor"), "shared-passages")
 
     whole = runs.join(shared.where("places > 1").select("anchor", "passage"), ["anchor", "passage"], "left_semi")
     wanted = (shared.where("kinds > 1")
