@@ -46,7 +46,8 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
     revisit = F.col("owner").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("owner"))
 
     # Cut inside any version line, then by size.
-    parts = F.split(F.when(revisit, F.lit("")).otherwise(F.col("html")), r"(?<=WARC/1\.)(?=1\r\n)")
+    written = F.when(revisit, F.lit("")).otherwise(F.col("html"))
+    parts = F.when(F.contains(written, F.lit(_VERSION)), F.split(written, r"(?<=WARC/1\.)(?=1\r\n)")).otherwise(F.array(written))
     chunks = F.flatten(F.transform(parts, lambda part: F.transform(
         F.sequence(F.lit(0), (F.greatest(F.octet_length(part) - 1, F.lit(0)) / chunk_bytes).cast("int")),
         lambda i: F.substring(part.cast("binary"), i * chunk_bytes + 1, F.lit(chunk_bytes)))))
