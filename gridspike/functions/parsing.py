@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STAMP_DASH = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-STAMP_SLASH = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-HOUR_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+STAMP_DASH = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+STAMP_SLASH = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+HOUR_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Status codes of a parsed number field.
 NUMBER_NULL = "null"
@@ -53,7 +53,7 @@ def _rounded_plain_decimal(text: Column, scale: int, int_digits: int) -> Column:
     """
     sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     int_part = F.regexp_extract(text, r"^-?0*([0-9]*)", 1)
-    frac = F.regexp_extract(text, r"\.([0-9]+)$", 1)
+    frac = F.regexp_extract(text, r"\.([0-9]+)\z", 1)
     frac_cut = F.rpad(F.substring(frac, 1, scale + 1), scale + 1, "0")
     int_text = F.when(int_part == F.lit(""), F.lit("0")).otherwise(int_part)
     fits = F.length(int_part) <= F.lit(int_digits + 1)
@@ -101,7 +101,7 @@ def with_parsed_number(df: DataFrame, text: str, value: str, status: str,
     d = df.select("*",
                   t.rlike(PLAIN_DECIMAL).alias(p_plain),
                   F.regexp_extract(t, r"^-?0*([0-9]*)", 1).alias(p_int),
-                  F.rpad(F.substring(F.regexp_extract(t, r"\.([0-9]+)$", 1), 1, scale + 1),
+                  F.rpad(F.substring(F.regexp_extract(t, r"\.([0-9]+)\z", 1), 1, scale + 1),
                          scale + 1, "0").alias(p_frac))
     sign = F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     int_text = F.when(F.col(p_int) == F.lit(""), F.lit("0")).otherwise(F.col(p_int))

@@ -141,8 +141,8 @@ def roc_auc(scored: DataFrame, keys: Sequence[str] = (), label: str = "label",
                                     F.sum(twice).alias("_twice"))
     pairs = F.col("positives").cast(dec) * F.col("negatives").cast(dec)
     auc = F.when(pairs > 0, F.col("_twice").cast("double") / (F.lit(2.0) * pairs.cast("double")))
-    return agg.select(*keys, F.col("positives").cast("long").alias("positives"),
-                      F.col("negatives").cast("long").alias("negatives"), auc.alias("auc"))
+    return agg.select(*keys, F.coalesce(F.col("positives").cast("long"), F.lit(0)).alias("positives"),
+                      F.coalesce(F.col("negatives").cast("long"), F.lit(0)).alias("negatives"), auc.alias("auc"))
 
 
 def threshold_sweep(scored: DataFrame, at_or_above: Sequence[Column],

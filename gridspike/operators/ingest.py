@@ -233,25 +233,10 @@ def file_latency(typed: DataFrame) -> DataFrame:
             .withColumn("delay_hours", cal.hours_between("last_stamp", "landed_at")))
 
 
-def distinct_landed_intervals(typed: DataFrame, rsd: float = 0.01,
-                              exact_below: int = 1000) -> DataFrame:
-    """Per series: exact distinct landed lines against an estimate of distinct intervals.
-
-    HyperLogLog++ sketches (``approx_count_distinct``) merge per task, so the
-    estimate costs one small row per series and task. Series whose estimate is
-    under ``2 * exact_below`` get an exact count instead, computed only over
-    their own lines, so small series are exact and large ones stay cheap.
-    """
-    valid = typed.dropDuplicates(["batch_id", "line_no"]).where(F.col("valid"))
-    est = (valid.groupBy("region")
-           .agg(F.count(F.lit(1)).alias("lines"),
-                F.approx_count_distinct("settlement_date", rsd).alias("_approx")))
-    small = est.where(F.col("_approx") < F.lit(2 * exact_below)).select("region")
-    exact = (valid.join(small, "region", "left_semi")
-             .select("region", "settlement_date").distinct()
-             .groupBy("region").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "region", "left")
-            .select("region", "lines",
-                    F.coalesce("_exact", "_approx").alias("distinct_intervals"))
-            .withColumn("redundancy",
-                        (F.col("lines") / F.col("distinct_intervals")).cast("double")))
+def distinct_landed_intervals(typed: DataFrame) -> DataFrame:
+    """Per series: distinct valid landed lines against the distinct intervals they cover."""
+    per_interval = (typed.dropDuplicates(["batch_id", "line_no"]).where(F.col("valid"))
+                    .groupBy("region", "settlement_date").agg(F.count(F.lit(1)).alias("_lines")))
+    return (per_interval.groupBy("region")
+            .agg(F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("distinct_intervals"))
+            .withColumn("redundancy", (F.col("lines") / F.col("distinct_intervals")).cast("double")))

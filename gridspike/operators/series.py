@@ -190,28 +190,28 @@ def spike_episodes(prices: DataFrame, keys: Sequence[str] = KEYS, ts: str = TS,
                    price: str = PRICE, threshold: float = flags.SPIKE_PRICE,
                    step_seconds: int = INTERVAL_SECONDS,
                    tiebreak: Sequence[str] = TIEBREAK) -> DataFrame:
-    """Maximal runs of consecutive spike rows, each exactly one interval after the last.
+    """Maximal runs of spike rows, each exactly one interval after the row before it.
 
-    Within a run both the row position and the stamp advance in lock step, and
-    no non-spike row intervenes, so ``(seconds - step * position, position -
-    spikes so far)`` is constant along a run and changes at its ends. Runs are
-    then plain groups: no unbounded window over a series is needed. Exact when
-    the stamps of a series are distinct (the stored table's key).
+    A row starts a run unless the row before it is a spike one interval earlier.
+    Counting the starts so far numbers the runs, so no unbounded window over a
+    series is needed.
     """
+    def build(w: WindowSpec):
+        return {"_prev_ts": F.lag(ts, 1).over(w), "_prev_price": F.lag(price, 1).over(w)}
+    d = over_preceding_rows(prices.select(*keys, ts, price, *tiebreak), build, 1, keys, ts, tiebreak)
     is_spike = F.col(price) > F.lit(threshold)
-    d = with_series_index(prices.select(*keys, ts, price, *tiebreak), keys, ts, tiebreak,
-                          counters={"spikes": is_spike})
-    secs = cal.epoch_seconds(ts)
+    follows = ((F.col("_prev_price") > F.lit(threshold))
+               & (cal.epoch_seconds(ts) - cal.epoch_seconds("_prev_ts") == F.lit(step_seconds)))
+    d = with_series_index(d, keys, ts, tiebreak,
+                          counters={"starts": is_spike & ~F.coalesce(follows, F.lit(False))})
     return (d.where(is_spike)
-            .groupBy(*keys,
-                     (secs - F.lit(step_seconds) * F.col(IDX)).alias("_k1"),
-                     (F.col(IDX) - F.col("_spikes")).alias("_k2"))
+            .groupBy(*keys, "_starts")
             .agg(F.min(ts).alias("episode_start"),
                  F.max(ts).alias("episode_end"),
                  F.count(F.lit(1)).alias("intervals"),
                  F.max(price).alias("max_rrp"),
                  mean_double(price).alias("avg_rrp"))
-            .drop("_k1", "_k2"))
+            .drop("_starts"))
 
 
 def episode_profile(episodes: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

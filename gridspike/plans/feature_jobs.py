@@ -89,11 +89,12 @@ def features_frame(spark: SparkSession, root: str) -> DataFrame:
 def write_feature_table(features: DataFrame, path: str) -> None:
     """Write the feature table partitioned by month, rows of a series together.
 
-    No repartition by month (a month would become one task); each task sorts
-    its own rows by month so it keeps one output file open at a time.
+    Rows are dealt out by ranges of month and series, so a month is written by
+    as many tasks as its size needs and no task writes files for every month.
     """
     (features
      .withColumn("month", cal.year_month("settlement_date"))
+     .repartitionByRange("month", "region", "settlement_date")
      .sortWithinPartitions("month", "region", "settlement_date")
      .write.mode("errorifexists").partitionBy("month").parquet(path))
 

@@ -73,6 +73,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """One table of ``root`` as a file stream, whether it is a single file or a folder of files."""
+    path = table_path(root, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(folder).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
 def price_landing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "price_landing")
 

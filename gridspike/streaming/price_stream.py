@@ -135,12 +135,13 @@ class PriceLandingStream:
     def flush(self) -> None:
         """Close every file still open (end of input).
 
-        The flush step is named after the streaming steps seen so far, so a
-        repeated flush with no new input is a no-op and a flush after more
-        input is a new step.
+        The flush step is named after the last streaming step, so a repeated
+        flush with no new input is a no-op, and the names of all steps sort in
+        the order in which they were applied.
         """
         empty = self.spark.createDataFrame([], tables.PRICE_LANDING)
-        self.apply(empty, f"f{len(self._steps('e')):012d}", flush=True)
+        steps = [step for step in self._steps("e") if not step.endswith("f")]
+        self.apply(empty, f"{steps[-1] if steps else 'd'}f", flush=True)
 
     def apply(self, batch: DataFrame, step: str, flush: bool) -> None:
         if self._done(step):
