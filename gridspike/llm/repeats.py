@@ -231,8 +231,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor_words: int =
     ``docs`` has text_id and text (bytes); ``windows`` consecutive windows start at ``start``.
     """
     every = staged(docs.mapInArrow(_anchored(window, anchor_words), _RUNS), "anchored-runs")
-    # Most anchors occur once; only the others go on.
-    again = every.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Most anchors occur once; only the others go on. They are stored first, as Spark only splits a
+    # very common key in a join of plain tables.
+    again = staged(every.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     runs = staged(every.join(again, "anchor", "left_semi"), "shared-runs")
     passages = runs.groupBy("anchor", "passage").agg(
         F.count("*").alias("places"), F.min(F.struct("text_id", "start", "windows")).alias("one"))
