@@ -35,7 +35,7 @@ from gridspike.llm.staging import staged, texts_as_bytes
 CAPACITY = 4096
 END_ID = 1
 _BUCKETS = 256
-_CACHED_CHUNKS = 400_000
+_CACHED_CHUNKS, _CACHED_PIECES = 400_000, 600_000
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -67,7 +67,14 @@ class WordTokenizer:
     def _encoded(self, chunk: str) -> bytes:
         if self.latin(chunk):
             ids: list[int] = []
-            for piece in self.split(chunk.lower()):
+            text = chunk.lower()
+            if text.isalpha():
+                pieces = [text]
+            elif text[-1] in ".," and text[:-1].isalpha():
+                pieces = [text[:-1], text[-1]]
+            else:
+                pieces = self.split(text)
+            for piece in pieces:
                 known = self.pieces.get(piece)
                 if known is None:
                     written = piece if piece.isascii() else "".join([self.letters[b] for b in piece.encode()])
@@ -82,7 +89,9 @@ class WordTokenizer:
         if self.odd_space(text):  # separators for Python that are no white space to the tokenizer
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(self.chunks) > _CACHED_CHUNKS:
-            self.chunks, self.pieces = {}, {}
+            self.chunks = {}
+        if len(self.pieces) > _CACHED_PIECES:
+            self.pieces = {}
         known, out = self.chunks, []
         for chunk in text.split():
             ids = known.get(chunk)
