@@ -18,7 +18,7 @@ import hashlib
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,8 @@ from gridspike.llm.staging import texts_as_bytes
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 64 << 20
 _SLOTS = 1 << 15
-_PLACES = 1 << 40
 
 _BLOCK = "words array<string>, docs array<struct<doc_id: bigint, words: binary>>"
 _ENCODED = "doc_id bigint, n_tokens bigint, ids binary, decoded binary"
@@ -61,34 +60,55 @@ def _rank_table(ranks: dict[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
 
 
+def _let(value: Column, start: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(start, value)`` with ``value`` computed once."""
+    return F.aggregate(F.array(value), start, use)
+
+
 def _merged(word: Column, table: Column) -> Column:
-    """Ids of one word: its bytes with the best-ranked neighbours merged until none is left."""
+    """Ids of one word: its bytes with the best-ranked neighbours merged until none is left.
+
+    The fold carries where each part starts (``starts``, closed by the word's end) and the
+    rank of each part joined with the next (``pairs``). A merge drops one start and looks up
+    only the two pairs beside it.
+    """
 
     def rank(token: Column) -> Column:
         slot = F.crc32(token.cast("binary")).bitwiseAND(_SLOTS - 1).cast("int")
         return F.try_element_at(F.get(table, slot), token)
 
-    def merge(parts: Column, _step: Column) -> Column:
-        # The lowest rank wins, and of equal ranks the leftmost: both in one number.
-        ranked = F.transform(
-            F.sequence(F.lit(1), F.size(parts) - 1),
-            lambda i: rank(F.concat(F.element_at(parts, i), F.element_at(parts, i + 1))) * F.lit(_PLACES) + i)
-        best = F.when(F.size(parts) > 1, F.array_min(ranked))
-
-        def at(left: Column, found: Column) -> Column:
-            place = F.pmod(found, F.lit(_PLACES)).cast("int")
-            return F.when(found.isNull(), left).otherwise(F.concat(
-                F.slice(left, F.lit(1), place - 1),
-                F.array(F.concat(F.element_at(left, place), F.element_at(left, place + 1))),
-                F.slice(left, place + 2, F.size(left))))
-
-        return F.aggregate(F.array(best), parts, at)
+    def between(starts: Column, first: Column, end: Column) -> Column:
+        return F.substring(word, F.get(starts, first), F.get(starts, end) - F.get(starts, first))
+
+    def join_at(state: Column, place: Column) -> Column:
+        # Pair ``place`` (from 1) joins the parts at positions place - 1 and place (from 0).
+        starts, pairs = state["starts"], state["pairs"]
+        none = F.array().cast("array<int>")
+        before = F.when(place > 1, F.array(rank(between(starts, place - 2, place + 1)))).otherwise(none)
+        after = F.when(place < F.size(pairs), F.array(rank(between(starts, place - 1, place + 2)))).otherwise(none)
+        return F.struct(
+            F.array_remove(starts, F.get(starts, place)).alias("starts"),
+            F.concat(F.slice(pairs, F.lit(1), F.greatest(place - 2, F.lit(0))), before, after,
+                     F.slice(pairs, place + 2, F.size(pairs))).alias("pairs"))
+
+    def merge(state: Column, _step: Column) -> Column:
+        # The lowest rank wins, and of equal ranks the leftmost, which array_position finds.
+        best = F.array_min(state["pairs"])
+        return F.when(best.isNull(), state).otherwise(
+            _let(F.array_position(state["pairs"], best).cast("int"), state, join_at))
+
+    def ids(state: Column) -> Column:
+        starts = state["starts"]
+        return F.transform(F.sequence(F.lit(0), F.size(starts) - 2), lambda i: rank(between(starts, i, i + 1)))
 
     length = F.length(word)
-    letters = F.transform(F.sequence(F.lit(1), length), lambda i: F.substring(word, i, F.lit(1)))
-    folded = F.aggregate(F.sequence(F.lit(2), length), letters, merge)
+    letters = F.struct(
+        F.sequence(F.lit(1), length + 1).alias("starts"),
+        F.transform(F.sequence(F.lit(1), length - 1), lambda i: rank(F.substring(word, i, F.lit(2)))).alias("pairs"))
     whole = rank(word)
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(folded, rank))
+    # A word of one byte is always a token, so the fold sees two bytes or more.
+    return F.when(whole.isNotNull(), F.array(whole)).otherwise(
+        F.aggregate(F.sequence(F.lit(2), length), letters, merge, ids))
 
 
 def _into_blocks(block_bytes: int):
@@ -181,6 +201,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], digests: bool = False,
     """
     table = _rank_table(ranks)
     blocks = texts_as_bytes(docs).mapInArrow(_into_blocks(block_bytes), _BLOCK)
-    encoded = blocks.select(F.transform("words", lambda w: _merged(w, table)).alias("ids"), "docs")
+    # Bound to one variable, the table is planned and sent to tasks once, not once per use.
+    ids = F.transform(F.array(table), lambda t: F.transform("words", lambda w: _merged(w, t)))
+    encoded = blocks.select(F.element_at(ids, 1).alias("ids"), "docs")
     return encoded.mapInArrow(_documents({r: t for t, r in ranks.items()}, digests),
                               _DIGESTS if digests else _ENCODED)
