@@ -160,3 +160,19 @@ def temperature_band_prices(joined: DataFrame, width: int = 5) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  mean_double("rrp").alias("avg_price"),
                  F.avg(flags.spike_flag("rrp").cast("double")).alias("spike_rate")))
+
+
+def hourly_price_by_temperature_band(joined: DataFrame, width: int = 5) -> DataFrame:
+    """Mean price and spike rate per hour of day and temperature band.
+
+    Bands are those of :func:`temperature_band_prices`; they show at which hours heat and
+    cold drive prices.
+    """
+    band = (F.floor(F.col("temperature_2m") / F.lit(width)) * F.lit(width)).cast("int")
+    spikes = F.count_if(flags.spike_flag("rrp") == 1)
+    return (joined
+            .groupBy(cal.hour_of_day(TS).alias("hour_of_day"), band.alias("band_low"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 mean_double("rrp").alias("avg_price"),
+                 spikes.alias("spike_count"),
+                 (spikes / F.count(F.lit(1))).alias("spike_rate")))

@@ -125,5 +125,11 @@ def temperature_band_prices(spark: SparkSession, root: str) -> DataFrame:
     return feat.temperature_band_prices(joined)
 
 
+def hourly_price_by_temperature_band(spark: SparkSession, root: str) -> DataFrame:
+    joined = feat.join_hourly(_prices(spark, root).select("region", "settlement_date", "rrp"),
+                              tables.weather_store(spark, root))
+    return feat.hourly_price_by_temperature_band(joined)
+
+
 def spike_episode_profile(spark: SparkSession, root: str) -> DataFrame:
     return series.episode_profile(series.spike_episodes(_prices(spark, root)))

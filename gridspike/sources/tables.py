@@ -6,7 +6,8 @@ delivered, the stored tables carry the typed columns the reports rely on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PRICE_LANDING = T.StructType([
@@ -107,6 +108,53 @@ def weather_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "weather_store")
 
 
+# A delivery's id and landing time in its file or folder name, as in 1207_20260401T001000.csv.
+_DELIVERY = r"^.*?(\d+)_(\d{8}T\d{6}(?:\.\d{1,6})?)[^/]*(?:/[^/]*)?$"
+
+
+def _delivery() -> list[Column]:
+    """File id and landing time: from the path where it names them, else its hash and change time."""
+    path = F.col("_metadata.file_path")
+    stamp = F.regexp_replace(F.regexp_extract(path, _DELIVERY, 2),
+                             r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3 $4:$5:")
+    return [F.coalesce(F.regexp_extract(path, _DELIVERY, 1).try_cast("bigint"), F.xxhash64(path)).alias("batch_id"),
+            F.coalesce(stamp.try_cast("timestamp_ntz"),
+                       F.col("_metadata.file_modification_time").cast("timestamp_ntz")).alias("landed_at")]
+
+
+def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all price CSV files under ``path`` in the shape of the landed table.
+
+    Each file has a header line and five fields by position: region, settlement date,
+    demand, price and period type. Fields keep their exact text; an unquoted empty field is
+    NULL, a quoted one is empty. A line with more or fewer fields gets an unreadable
+    settlement date that holds the whole line, so a load rejects its file and reports it.
+    Quoted line breaks make a file unsplittable, so one task reads each file.
+    """
+    names = ["region", "settlement_date", "total_demand", "rrp", "period_type"]
+    schema = ", ".join(f"{name} string" for name in [*names, "_malformed"])
+    lines = (spark.read.schema(schema)
+             .options(header=True, multiLine=True, escape='"', nullValue="\0", emptyValue="",
+                      columnPruning=False, columnNameOfCorruptRecord="_malformed", recursiveFileLookup=True)
+             .csv(path)
+             .select(*names, "_malformed", F.monotonically_increasing_id().alias("_order"),
+                     *_delivery()))
+    malformed = F.col("_malformed").isNotNull()
+    position = F.row_number().over(Window.partitionBy("batch_id").orderBy("_order"))
+    return lines.select(
+        "batch_id", "landed_at", position.alias("line_no"),
+        F.when(malformed, F.coalesce("region", F.lit(""))).otherwise(F.col("region")).alias("region"),
+        F.when(malformed, F.concat(F.lit("malformed line: "), "_malformed"))
+        .otherwise(F.col("settlement_date")).alias("settlement_date"),
+        "total_demand", "rrp", "period_type").select(*PRICE_LANDING.fieldNames())
+
+
+def price_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Id, path and landing time of each file under ``path``; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(*_delivery(), F.col("path").alias("file_name"))
+
+
 def read_weather_json(spark: SparkSession, path: str) -> DataFrame:
     """Landed weather replies as JSON documents (one reply per file) in the payload shape.
 
