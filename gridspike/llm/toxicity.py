@@ -171,7 +171,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFr
     """
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
     known = labels.select("doc_id", "toxic").where("toxic is not null").where(fold != 0)
-    model = fit_on(docs.select("doc_id", "text").join(known, "doc_id"), sample)
+    # Ids and hashes choose the sample, so that only its texts, at most two samples, are joined.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("_hash"))
+    short = texts.where((F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARS)).select("doc_id", "_hash")
+    usable = short.join(known, "doc_id")
+    chosen = [usable.where(F.col("toxic") == label).orderBy("_hash").limit(sample) for label in (0, 1)]
+    model = fit_on(texts.join(F.broadcast(chosen[0].unionByName(chosen[1]).distinct()), ["doc_id", "_hash"]), sample)
     return scored(docs, model).select(
         "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
