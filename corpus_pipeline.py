@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridspike.llm import exact_dups, jobs, near_dups, packing, repeats, toxicity
-from gridspike.llm.staging import read_table, staged, without
+from gridspike.llm.staging import one_of_each, read_table, staged, with_row_hashes, without
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,13 +20,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return without(docs, exact_dups.exact_duplicates(docs).where("not kept"))
+    """One row of each group of equal texts, also among rows that share a doc_id."""
+    docs = with_row_hashes(docs)
+    found = exact_dups.exact_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"))
+    return one_of_each(docs, found.select(F.col("doc_id").alias("_row"), F.col("text_sha256").alias("_group")), largest=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
-    return without(docs, near_dups.near_duplicates(docs, shingle_words=5, percent=80).where("not kept"))
+    """One row of each group that shares 80 % of its five-word shingles, also among rows that share a doc_id."""
+    docs = with_row_hashes(docs)
+    found = near_dups.near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    return one_of_each(docs, found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intermediate tables on the cluster's shared folder, and row filters by document id."""
+"""Intermediate tables on the cluster's shared folder, and filters that reject single rows."""
 
 from __future__ import annotations
 
@@ -33,3 +33,25 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not in ``rejected`` (a frame with doc_id)."""
     gone = rejected.select(F.col("doc_id").alias("_rejected_id"))
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_rejected_id"]), "left_anti")
+
+
+def with_row_hashes(docs: DataFrame) -> DataFrame:
+    """``docs`` with _row, a hash of doc_id and text that only repeated rows share."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
+def one_of_each(docs: DataFrame, groups: DataFrame, largest: bool = False) -> DataFrame:
+    """One row of ``docs`` (with _row) for each group in ``groups`` (_row, _group).
+
+    The smallest doc_id stays, or the largest; a null one only if the group has no other.
+    Of a row that occurs several times, one stays.
+    """
+    ids = docs.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("places"))
+    members = staged(groups.distinct().join(ids, "_row"), "group-members")
+    order = F.max(F.struct("doc_id", "_row")) if largest else F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    chosen = members.groupBy("_group").agg(order.alias("one")).select("one._row")
+    rejected = members.join(chosen, "_row", "left_anti").select("_row")
+    repeated = members.where("places > 1").select("_row")
+    single = docs.join(rejected.union(repeated), "_row", "left_anti")
+    first = docs.join(repeated.join(chosen, "_row", "left_semi"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(first).drop("_row")
