@@ -14,9 +14,11 @@ from gridspike.llm.staging import one_of_each, read_table, staged, with_row_hash
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
-    found = toxicity.toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return without(docs, found.where("predicted = 1"))
+    """Rows whose text the toxicity model does not reject."""
+    docs = with_row_hashes(docs)
+    model = toxicity.learned(docs, read_table(spark, sf_dir, "labels"))
+    found = toxicity.scored(docs.select(F.col("_row").alias("doc_id"), "text"), model)
+    return without(docs, found.where("score >= 0.5").select(F.col("doc_id").alias("_row")))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

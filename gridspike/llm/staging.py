@@ -29,17 +29,16 @@ def texts_as_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``rejected`` (a frame with doc_id)."""
-    gone = rejected.select(F.col("doc_id").alias("_rejected_id"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_rejected_id"]), "left_anti")
-
-
 def with_row_hashes(docs: DataFrame) -> DataFrame:
     """``docs`` with _row, a hash of doc_id and text that only repeated rows share."""
     return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (with _row) whose _row is not in ``rejected``."""
+    return docs.join(rejected.select("_row"), "_row", "left_anti").drop("_row")
+
+
 def one_of_each(docs: DataFrame, groups: DataFrame, largest: bool = False) -> DataFrame:
     """One row of ``docs`` (with _row) for each group in ``groups`` (_row, _group).
 
@@ -52,6 +51,6 @@ def one_of_each(docs: DataFrame, groups: DataFrame, largest: bool = False) -> Da
     chosen = members.groupBy("_group").agg(order.alias("one")).select("one._row")
     rejected = members.join(chosen, "_row", "left_anti").select("_row")
     repeated = members.where("places > 1").select("_row")
-    single = docs.join(rejected.union(repeated), "_row", "left_anti")
+    single = without(docs, rejected.union(repeated))
     first = docs.join(repeated.join(chosen, "_row", "left_semi"), "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(first).drop("_row")
+    return single.unionByName(first.drop("_row"))

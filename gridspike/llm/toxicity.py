@@ -24,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from gridspike.llm.staging import texts_as_bytes
 
@@ -163,20 +163,27 @@ def scored(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     return texts_as_bytes(docs).mapInArrow(rows, "doc_id bigint, score double")
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Per document: doc_id, held_out, score and predicted (1 from a score of 0.5).
+def _fold() -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
 
-    ``labels`` (doc_id, toxic) are only learned from documents whose crc32(doc_id) mod 5 is not
-    0; the others are held out for evaluation.
-    """
-    fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
-    known = labels.select("doc_id", "toxic").where("toxic is not null").where(fold != 0)
+
+def learned(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel | None:
+    """A model of the labelled documents whose crc32(doc_id) mod 5 is not 0."""
+    known = labels.select("doc_id", "toxic").where("toxic is not null").where(_fold() != 0)
     # Ids and hashes choose the sample, so that only its texts, at most two samples, are joined.
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("_hash"))
     short = texts.where((F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARS)).select("doc_id", "_hash")
     usable = short.join(known, "doc_id")
     chosen = [usable.where(F.col("toxic") == label).orderBy("_hash").limit(sample) for label in (0, 1)]
-    model = fit_on(texts.join(F.broadcast(chosen[0].unionByName(chosen[1]).distinct()), ["doc_id", "_hash"]), sample)
-    return scored(docs, model).select(
-        "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score",
+    return fit_on(texts.join(F.broadcast(chosen[0].unionByName(chosen[1]).distinct()), ["doc_id", "_hash"]), sample)
+
+
+def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Per document: doc_id, held_out, score and predicted (1 from a score of 0.5).
+
+    ``labels`` (doc_id, toxic) are only learned from documents whose crc32(doc_id) mod 5 is not
+    0; the others are held out for evaluation.
+    """
+    return scored(docs, learned(docs, labels, sample)).select(
+        "doc_id", F.coalesce(_fold() == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

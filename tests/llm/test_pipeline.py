@@ -39,3 +39,15 @@ def test_one_row_of_each_group_stays(spark, stage, stays):
     found = left(stage(spark, table(spark, cases), ""))
     assert len(found) == 4 and {(stays, copied), (9, other), (None, unnamed)} < set(found)
     assert [i for i, t in found if t.lower() == shared] == [5]
+
+
+def test_only_the_toxic_row_goes(spark, tmp_path):
+    # "zorgface" is made up and stands for an insult.
+    def toxic(seed: int) -> str:
+        return " ".join(w if i % 12 else "zorgface" for i, w in enumerate(made_up_text(seed).split()))
+
+    learned = [(i, toxic(i) if i % 3 == 0 else made_up_text(i)) for i in range(300)]
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in learned], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    clean = [(None, made_up_text(1000)), (None, made_up_text(1001)), (7000, made_up_text(1002))]
+    found = left(corpus_pipeline.drop_toxic(spark, table(spark, [*learned, *clean, (None, toxic(1003)), (7000, toxic(1004))]), str(tmp_path)))
+    assert [row for row in found if row[0] is None or row[0] >= 300] == sorted(clean, key=str)
