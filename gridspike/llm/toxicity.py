@@ -136,7 +136,8 @@ def fit_on(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel | None:
     usable = labelled.where((F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARS) & F.col("toxic").isin(0, 1))
     texts = {}
     for label in (1, 0):
-        chosen = usable.where(F.col("toxic") == label).select("text").orderBy(F.xxhash64("text")).limit(sample)
+        distinct = usable.where(F.col("toxic") == label).select("text", F.xxhash64("text").alias("_hash")).dropDuplicates(["_hash"])
+        chosen = distinct.orderBy("_hash").limit(sample)
         texts[label] = [row.text.encode() for row in chosen.collect()]
     return fit(texts[1], texts[0])
 
@@ -173,7 +174,8 @@ def learned(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Toxicit
     # Ids and hashes choose the sample, so that only its texts, at most two samples, are joined.
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("_hash"))
     short = texts.where((F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARS)).select("doc_id", "_hash")
-    usable = short.join(known, "doc_id")
+    # Copies have one hash; one of them stands for all, or a large group would fill the sample.
+    usable = short.join(known, "doc_id").groupBy("toxic", "_hash").agg(F.min("doc_id").alias("doc_id"))
     chosen = [usable.where(F.col("toxic") == label).orderBy("_hash").limit(sample) for label in (0, 1)]
     return fit_on(texts.join(F.broadcast(chosen[0].unionByName(chosen[1]).distinct()), ["doc_id", "_hash"]), sample)
 

@@ -195,3 +195,14 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert found[-1].score == found[-2].score and found[-1].predicted == 0
     assert toxicity.toxicity(empty, labels).count() == 0
     assert {r.score for r in toxicity.toxicity(docs, labels.limit(0)).collect()} == {0.0}
+
+
+def test_toxicity_learns_from_distinct_texts_among_many_copies(spark):
+    # Made-up words: "zorgface" stands for an insult.
+    rng = random.Random(7)
+    words = ["".join(rng.choices("aeioubcdlmnrst", k=rng.randint(2, 9))) for _ in range(300)]
+    texts = [" ".join(rng.choices(words, k=40) + ["zorgface", *rng.choices(words, k=9), "zorgface"] * (i % 2)) for i in range(80)]
+    docs = spark.createDataFrame([(i, texts[i % 80], "x", 1) for i in range(4000)], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4000)], "doc_id bigint, toxic int")
+    found = toxicity.toxicity(docs, labels, sample=30).collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in found) >= 0.95 * len(found)
