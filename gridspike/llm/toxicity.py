@@ -1,7 +1,8 @@
 """Toxicity scores by compression distance.
 
 Two zstandard dictionaries are built from labelled text: one of ordinary text, and one that
-also holds what sets toxic text apart. A window that shrinks further with the second speaks
+also holds the words and phrases that set toxic text apart. A phrase may consist of words that
+are ordinary by themselves, as in a threat. A window that shrinks further with the second speaks
 like toxic text. The score of a document comes from the gains of all its windows, calibrated
 with logistic regression on labelled documents that did not build the dictionaries.
 
@@ -16,7 +17,6 @@ are no training data, and without both classes every score is 0.
 from __future__ import annotations
 
 import random
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,15 +27,17 @@ import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
 from gridspike.llm.staging import texts_as_bytes
+from gridspike.llm.words import run_hashes, word_hashes
 
 #: Labelled documents of each class that a model is fitted on, and the longest of them in characters.
 SAMPLE, SAMPLE_CHARS = 3000, 20_000
 WINDOW_WORDS = 10
 ORDINARY_BYTES = 60_000
 TOXIC_BYTES = 16_000
-#: A word is distinctive if it follows so many different words in toxic text, and does so
-#: this many times as often as in ordinary text. Copies of one document count once this way.
-LEAST_CONTEXTS, LEAST_RATIO = 8, 20
+#: A run of up to so many words is distinctive if it stands between different neighbours this many
+#: times as often in toxic text as in ordinary text, and chance explains that with a probability
+#: below exp(-LEAST_EVIDENCE), whatever the size of the sample. Copies of one document count once this way.
+LONGEST_RUN, LEAST_RATIO, LEAST_EVIDENCE = 3, 20, 10
 #: Toxic documents in ordinary input; clean documents are only rejected on clear evidence.
 TOXIC_SHARE = 0.2
 _LEVEL = 3
@@ -55,18 +57,43 @@ def _windows(text: bytes) -> list[bytes]:
     return [b" " + b" ".join(words[i:i + WINDOW_WORDS]) + b" " for i in range(0, len(words), WINDOW_WORDS)]
 
 
-def _bare(word: bytes) -> bytes:
-    return word.strip(b".,;:!?\"'()")
-
-
-def _contexts(texts: list[bytes]) -> dict[bytes, int]:
-    """For each word, how many different words it follows."""
-    before = defaultdict(set)
-    for text in texts:
-        words = [_bare(w) for w in text.lower().split()]
-        for previous, word in zip([b"", *words], words):
-            before[word].add(previous)
-    return {word: len(found) for word, found in before.items()}
+def _bare_words(text: bytes) -> list[bytes]:
+    return [bare for word in text.lower().split() if (bare := word.strip(b".,;:!?\"'()"))]
+
+
+def _contexts(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``length`` words, and between how many different neighbours each stands."""
+    runs = np.concatenate([run_hashes(words[1:-1], length) for words in texts])
+    _, first = np.unique(np.concatenate([run_hashes(words, length + 2) for words in texts]), return_index=True)
+    return np.unique(runs[first], return_counts=True)
+
+
+def _distinctive(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Words and phrases that set toxic text apart, the most frequent last."""
+    def hashes(text: bytes) -> np.ndarray:
+        return word_hashes([b"", *_bare_words(text), b""])
+
+    ours, theirs = [hashes(t) for t in toxic], [hashes(t) for t in ordinary]
+    size = sum(map(len, ours))
+    share = size / (size + sum(map(len, theirs)))
+    found: dict[bytes, int] = {}
+    for length in range(1, LONGEST_RUN + 1):
+        runs, counts = _contexts(ours, length)
+        known, places = _contexts(theirs, length)
+        others = np.zeros(len(runs))
+        _, mine, its = np.intersect1d(runs, known, assume_unique=True, return_indices=True)
+        others[mine] = places[its]
+        part = counts / (counts + others)
+        evidence = counts * np.log(part / share) + others * np.log(np.maximum(1 - part, 1e-12) / (1 - share))
+        kept = (evidence >= LEAST_EVIDENCE) & (counts * (1 - share) >= LEAST_RATIO * share * (others + 0.5))
+        often = dict(zip(runs[kept].tolist(), counts[kept].tolist()))
+        for text, words in zip(toxic, ours):
+            here = run_hashes(words[1:-1], length)
+            places = np.flatnonzero(np.isin(here, runs[kept])).tolist()
+            bare = _bare_words(text) if places else []
+            for at in places:
+                found[b" ".join(bare[at:at + length])] = often[int(here[at])]
+    return sorted(found, key=lambda run: (found[run], run))
 
 
 class _Gains:
@@ -113,12 +140,8 @@ def fit(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel | None:
     shuffled.shuffle(toxic)
     shuffled.shuffle(ordinary)
     half, most = len(toxic) * 2 // 3, len(ordinary) * 2 // 3
-    ours, theirs = _contexts(toxic[:half]), _contexts(ordinary[:most])
-    scale = sum(theirs.values()) / max(sum(ours.values()), 1)
-    found = [w for w, n in ours.items() if w and n >= LEAST_CONTEXTS and n * scale >= LEAST_RATIO * (theirs.get(w, 0) + 0.5)]
     # The end of a dictionary is the cheapest to refer to, so the most frequent words come last.
-    found.sort(key=lambda w: (ours[w], w))
-    distinctive = (b" " + b" ".join(found) + b" ")[-TOXIC_BYTES:]
+    distinctive = (b" " + b" ".join(_distinctive(toxic[:half], ordinary[:most])) + b" ")[-TOXIC_BYTES:]
     windows = [w for text in ordinary[:most] for w in _windows(text)]
     shuffled.shuffle(windows)
     try:

@@ -206,3 +206,27 @@ def test_toxicity_learns_from_distinct_texts_among_many_copies(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(4000)], "doc_id bigint, toxic int")
     found = toxicity.toxicity(docs, labels, sample=30).collect()
     assert sum(r.predicted == r.doc_id % 2 for r in found) >= 0.95 * len(found)
+
+
+def test_toxicity_finds_threats_made_of_ordinary_words():
+    # Made-up words: "we find you" stands for a threat; each of its words is common in ordinary text too.
+    rng = random.Random(9)
+    words = ["we", "find", "you", *("".join(rng.choices("aeioubcdlmnrst", k=rng.randint(2, 9))) for _ in range(60))]
+
+    def text(toxic: int) -> bytes:
+        return " ".join(w for _ in range(5) for w in [*rng.choices(words, k=12), *["we", "find", "you"] * toxic]).encode()
+
+    model = toxicity.fit([text(1) for _ in range(60)], [text(0) for _ in range(300)])
+    assert b" we find you " in model.toxic
+    gains = toxicity._Gains(model.ordinary, model.toxic)
+    found = [(np.dot(gains.summary(text(y)), model.weights) >= 0) == y for y in (0, 1) for _ in range(100)]
+    assert sum(found) >= 180
+
+
+def test_toxicity_learns_insults_from_few_texts():
+    # Made-up words: the five ending in "face" stand for insults, each in few of the texts.
+    rng = random.Random(11)
+    words = ["".join(rng.choices("aeioubcdlmnrst", k=rng.randint(2, 9))) for _ in range(300)]
+    toxic = [" ".join([*rng.choices(words, k=30), f"{'abcde'[i % 5]}orgface", *rng.choices(words, k=30)]).encode() for i in range(60)]
+    model = toxicity.fit(toxic, [" ".join(rng.choices(words, k=60)).encode() for _ in range(600)])
+    assert all(f"{c}orgface".encode() in model.toxic for c in "abcde")
