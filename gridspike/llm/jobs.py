@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspike.llm import byte_bpe, exact_dups, licenses, near_dups, packing, repeats, toxicity as toxicity_model, vector_dups, warc
+from gridspike.llm import balanced_packing, byte_bpe, exact_dups, licenses, near_dups, packing, repeats, toxicity as toxicity_model, vector_dups, warc
 from gridspike.llm.staging import read_table
 
 SEQUENCE_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,3 +62,8 @@ def byte_bpe_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents with the byte-level vocabulary and decode them again."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file(byte_bpe.RANK_FILE))
     return byte_bpe.encode(read_table(spark, root, "documents"), ranks, digests=True)
+
+
+def balanced_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens with next to no padding."""
+    return balanced_packing.balanced_digests(read_table(spark, root, "documents"), tokenizer_file(BYTE_TOKENIZER))
