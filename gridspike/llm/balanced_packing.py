@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import heapq
 import re
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
@@ -32,6 +31,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from gridspike.llm.byte_bpe import SPLIT_PATTERN
 from gridspike.llm.staging import texts_as_bytes
 
 CAPACITY = 2048
@@ -39,7 +39,7 @@ END_ID = 1
 BATCH_WINDOWS = 256
 # Shorter documents are balanced together, which bounds the number of items in a batch.
 _LEAST_SHARE = 32
-_CACHED_CHUNKS = 600_000
+_LONG_SPACE = 10_000
 
 _PACKED = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -57,48 +57,40 @@ def _length(pieces: Sequence[Piece]) -> int:
     return sum([p.end - p.start for p in pieces])
 
 
-class ChunkTokenizer:
-    """Token ids of a byte-level vocabulary, which never merges across the start of white space.
+class ByteTokenizer:
+    """Token ids of a byte-level BPE vocabulary.
 
-    So a text is cut there, and each distinct chunk is encoded once. Plain words are cut from the mark
-    that follows them, too, and go straight to the merges.
+    The merges run in tiktoken, which is several times faster and gives the same ids. It can't
+    split very long white space, so texts with such runs go to the tokenizers library.
     """
 
     def __init__(self, spec: str) -> None:
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
-        self.chunks: dict[str, bytes] = {}
-        self.split = re.compile(r" ?[A-Za-z]+(?=[.,;:!?]?(?:\s|\Z))|[.,;:!?](?=\s|\Z)| ?\S+|\s+(?!\S)|\s+").findall
-        self.plain = re.compile(r" ?[A-Za-z]+").fullmatch
-        self.odd_space = re.compile(r"[\x1c-\x1f]").search
-
-    def _encoded(self, text: str) -> bytes:
-        if self.plain(text):
-            ids = [t.id for t in self.tokenizer.model.tokenize(text.replace(" ", "Ġ"))]  # how the vocabulary writes a blank
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+        # The vocabulary writes each byte as one printable character.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = [byte for byte in range(256) if byte not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        tokens = self.tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in tokens.items()}
+        self.encode = Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.long_space = re.compile(rf"\s{{{_LONG_SPACE}}}").search
 
     def ids(self, text: str) -> bytes:
-        if self.odd_space(text):  # separators for Python that are no white space to the tokenizer
-            return self._encoded(text)
-        if len(self.chunks) > _CACHED_CHUNKS:
-            self.chunks = {}
-        known, out = self.chunks, []
-        for chunk in self.split(text):
-            ids = known.get(chunk)
-            if ids is None:
-                ids = known[chunk] = self._encoded(chunk)
-            out.append(ids)
-        return b"".join(out)
+        if len(text) >= _LONG_SPACE and self.long_space(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.encode(text)
+        return np.array(ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(spec: str) -> ChunkTokenizer:
-    """One tokenizer for each Python worker, with its known chunks."""
-    return ChunkTokenizer(spec)
+def _tokenizer(spec: str) -> ByteTokenizer:
+    """One tokenizer for each Python worker."""
+    return ByteTokenizer(spec)
 
 
 def differenced(lengths: Sequence[int], windows: int) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ def tokenizer():
 def test_every_token_has_one_place(spark, tokenizer):
     rng = random.Random(5)
     bits = ["word ", "Word,", "  ", "\n", "it's ", "é", "日本 ", "12.", "\x1c", "<|endoftext|>", "a" * 50, " ."]
-    texts = ["".join(rng.choices(bits, k=rng.choice([0, 1, 5, 40, 300]))) for _ in range(400)] + [None, "long " * 5000, "x" * 3000]
+    texts = ["".join(rng.choices(bits, k=rng.choice([0, 1, 5, 40, 300]))) for _ in range(400)] + [None, "long " * 5000, "x" * 3000, " \n" * 600_000]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id bigint, text string, length int").repartition(3)
     pieces = packing.balanced_sequences(docs, FILE, capacity=256).collect()
     found, windows = defaultdict(list), defaultdict(list)
