@@ -180,3 +180,12 @@ def probability_sweep(scored: DataFrame, thresholds: Sequence[float] = THRESHOLD
                       label: str = "is_spike", probability: str = "probability") -> DataFrame:
     return threshold_sweep(scored, [F.col(probability) >= F.lit(t) for t in thresholds],
                            thresholds, label)
+
+
+def risk_calibration(scored: DataFrame, label: str = "is_spike", probability: str = "probability") -> DataFrame:
+    """Per ten-percent band of the stated risk: rows, spikes, mean stated risk and true spike rate."""
+    band = (F.least(F.floor(F.col(probability) * 10), F.lit(9)) * 10).cast("int")
+    spikes = F.count_if(F.col(label) == 1)
+    return (scored.groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("rows"), spikes.alias("spikes"),
+                 F.avg(probability).alias("mean_probability"), (spikes / F.count(F.lit(1))).alias("spike_rate")))

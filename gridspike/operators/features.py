@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspike.functions import calendar as cal
@@ -26,6 +27,12 @@ FEATURE_COLUMNS = (
     "is_known_outage_period", "is_spike", "temperature_2m", "is_temp_extreme",
 )
 
+# The inputs whose correlations are compared, in name order.
+COMPARED_COLUMNS = (
+    "hour_of_day", "is_known_outage_period", "is_peak_hour", "is_spike", "is_temp_extreme", "month_num",
+    "rrp", "rrp_prev_interval", "rrp_rolling_1hr", "temperature_2m", "total_demand",
+)
+
 # The chronological train/test cut of both spike models.
 SPLIT_AT = dt.datetime(2026, 5, 1)
 
@@ -176,3 +183,41 @@ def hourly_price_by_temperature_band(joined: DataFrame, width: int = 5) -> DataF
                  mean_double("rrp").alias("avg_price"),
                  spikes.alias("spike_count"),
                  (spikes / F.count(F.lit(1))).alias("spike_rate")))
+
+
+def input_correlations(features: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
+    """Pearson correlation of every two ``columns`` over the rows that have both.
+
+    One pass sums values and products per combination of missing columns. Each pair then adds up
+    the few combinations that have both of its columns. NULL when a column has a single value there.
+    """
+    pairs = list(combinations(columns, 2))
+    values = features.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    sums = [F.count(F.lit(1)).alias("rows")]
+    for c in columns:
+        sums += [F.sum(c).alias(f"_sum_{c}"), F.sum(F.col(c) * F.col(c)).alias(f"_square_{c}"),
+                 F.min(c).alias(f"_low_{c}"), F.max(c).alias(f"_high_{c}")]
+    sums += [F.sum(F.col(a) * F.col(b)).alias(f"_product_{a}_{b}") for a, b in pairs]
+    parts = values.groupBy(*[F.col(c).isNull().alias(f"_no_{c}") for c in columns]).agg(*sums)
+
+    def side(column: str, name: str) -> list[Column]:
+        return [F.col(f"_{part}_{column}").alias(f"{name}_{part}") for part in ("sum", "square", "low", "high")]
+
+    both = parts.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                 F.when(~F.col(f"_no_{a}") & ~F.col(f"_no_{b}"), F.col("rows")).alias("rows"),
+                 F.col(f"_product_{a}_{b}").alias("product"), *side(a, "a"), *side(b, "b")) for a, b in pairs])))
+    present = F.col("rows").isNotNull()
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(present, F.col(name)))
+
+    n = F.sum("rows")
+    shared = n * total("product") - total("a_sum") * total("b_sum")
+    spread_a = n * total("a_square") - total("a_sum") * total("a_sum")
+    spread_b = n * total("b_square") - total("b_sum") * total("b_sum")
+    varies = [F.min(F.when(present, F.col(f"{s}_low"))) < F.max(F.when(present, F.col(f"{s}_high"))) for s in "ab"]
+    ratio = F.try_divide(shared, F.sqrt(spread_a) * F.sqrt(spread_b))
+    return (both.groupBy("column_a", "column_b")
+            .agg(F.coalesce(n, F.lit(0)).alias("rows"),
+                 F.when(varies[0] & varies[1], F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0))).alias("correlation")))

@@ -18,13 +18,19 @@ copies.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspike.functions import calendar as cal
+from gridspike.functions import flags
 from gridspike.functions import parsing as P
+from gridspike.functions.numeric import mean_double
 
 KEY = ("region", "settlement_date")
+STORED_COLUMNS = ("id", "region", "settlement_date", "total_demand", "rrp", "period_type",
+                  "created_at")
 LOAD_ORDER = ("landed_at", "batch_id", "line_no")
 
 # Reasons a landed line is invalid, in the order they are checked.
@@ -122,40 +128,51 @@ def new_rows(first: DataFrame, stored: DataFrame) -> DataFrame:
     return first.join(stored.select(*KEY), list(KEY), "left_anti")
 
 
-def stamp_ids(rows: DataFrame, stored: DataFrame, loaded_at) -> DataFrame:
-    """Give new rows ids above every stored id, and ``created_at``.
+def id_offsets(lines: DataFrame) -> DataFrame:
+    """(batch_id, id_offset): how many line numbers the files that landed earlier take up.
 
-    ``id = max stored id + (lines of earlier accepted files in load order) +
-    line_no``. Each winning line is one (file, line), so ids are unique and
-    deterministic: recomputing a lost task gives the same ids. Only one row
-    per file is ordered globally (a window over the file list), never the
-    rows themselves; the stored maximum is one scalar read from the table.
+    A running total in two levels: over landing days, whose totals are few enough to add up
+    in one place, and over the files of each day. ``lines`` is read twice and should be stored.
+    """
+    files = (lines.groupBy("batch_id")
+             .agg(F.max("line_no").cast("long").alias("_span"), F.min("landed_at").alias("_landed"))
+             .withColumn("_day", F.to_date("_landed")))
+    days = files.groupBy("_day").agg(F.sum("_span").alias("n")).sort("_day").collect()
+    starts = itertools.accumulate((d.n for d in days), initial=0)
+    before_day = lines.sparkSession.createDataFrame(
+        [(day._day, start) for day, start in zip(days, starts)], "_day date, _start bigint")
+    in_day = (Window.partitionBy("_day").orderBy("_landed", "batch_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (files.withColumn("_end", F.sum("_span").over(in_day)).join(before_day, "_day")
+            .select("batch_id", (F.col("_start") + F.col("_end") - F.col("_span")).alias("id_offset")))
+
+
+def stamp_ids(rows: DataFrame, lines: DataFrame, last_id: int, loaded_at) -> DataFrame:
+    """Give new rows ids above ``last_id``, and ``created_at``.
+
+    ``id = last_id + line numbers of earlier landed files + line_no``. Each winning line is one
+    (file, line), so ids are unique and deterministic: recomputing a lost task gives the same ids.
     """
-    base = stored.agg(F.max("id")).first()[0] or 0
-    per_file = (rows.groupBy("batch_id")
-                .agg(F.max("line_no").cast("long").alias("_span"),
-                     F.min("landed_at").alias("_landed")))
-    before = Window.orderBy("_landed", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("batch_id",
-                              F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_off"))
-    return (rows.join(offsets, "batch_id")
-            .withColumn("id", F.lit(base).cast("long") + F.col("_off")
+    return (rows.join(id_offsets(lines), "batch_id")
+            .withColumn("id", F.lit(last_id).cast("long") + F.col("id_offset")
                         + F.col("line_no").cast("long"))
             .withColumn("created_at", cal.ntz_literal(loaded_at) if loaded_at is not None
                         else F.localtimestamp())
-            .drop("_off"))
+            .drop("id_offset"))
 
 
-def merge_insert_new(stored: DataFrame, landing: DataFrame, loaded_at,
-                     typed: DataFrame | None = None) -> DataFrame:
-    """The stored table after inserting the unseen keys of accepted landed files.
+def rows_to_insert(stored: DataFrame, typed: DataFrame, loaded_at) -> DataFrame:
+    """Stored-table rows for the unseen keys of accepted landed files.
 
-    ``typed`` may pass lines already typed by :func:`type_lines`.
+    ``typed`` holds the lines of :func:`type_lines` and should be a stored table. Only stored
+    rows within the time span of the landed lines are compared.
     """
-    cols = ["id", "region", "settlement_date", "total_demand", "rrp", "period_type", "created_at"]
-    typed = type_lines(landing) if typed is None else typed
-    added = stamp_ids(new_rows(first_landed(typed), stored), stored, loaded_at).select(*cols)
-    return stored.select(*cols).unionByName(added)
+    span = typed.agg(F.min("settlement_date").alias("lo"), F.max("settlement_date").alias("hi")).first()
+    if span.lo is None:
+        return stored.select(*STORED_COLUMNS).limit(0)
+    near = stored.where(F.col("settlement_date").between(cal.ntz_literal(span.lo), cal.ntz_literal(span.hi)))
+    last_id = stored.agg(F.max("id")).first()[0] or 0
+    return stamp_ids(new_rows(first_landed(typed), near), typed, last_id, loaded_at).select(*STORED_COLUMNS)
 
 
 def price_line_violations(landing: DataFrame, batches: DataFrame,
@@ -240,3 +257,43 @@ def distinct_landed_intervals(typed: DataFrame) -> DataFrame:
     return (per_interval.groupBy("region")
             .agg(F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("distinct_intervals"))
             .withColumn("redundancy", (F.col("lines") / F.col("distinct_intervals")).cast("double")))
+
+
+def rejected_file_losses(typed: DataFrame, batches: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per rejected file: the intervals on its valid lines that neither ``stored`` nor an accepted file has.
+
+    ``only_here`` counts those that no other rejected file has either, ``missing_spikes`` those
+    for which the file has a spike price.
+    """
+    rejected = file_status(typed).where("not accepted").select("batch_id", "bad_lines")
+    intervals = (typed.join(rejected, "batch_id", "left_semi").groupBy("batch_id", *KEY, "valid")
+                 .agg(F.max(flags.spike_flag("rrp")).alias("_spike")).where("valid"))
+    missing = (intervals.join(stored.select(*KEY), list(KEY), "left_anti")
+               .join(accepted_lines(typed).select(*KEY), list(KEY), "left_anti"))
+    files = missing.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_files"))
+    losses = (missing.join(files, list(KEY)).groupBy("batch_id")
+              .agg(F.count(F.lit(1)).alias("missing_intervals"),
+                   F.count_if(F.col("_files") == 1).alias("only_here"),
+                   F.sum("_spike").alias("missing_spikes")))
+    return (rejected.join(losses, "batch_id", "left").join(batches.select("batch_id", "file_name"), "batch_id", "left")
+            .select("batch_id", "file_name", "bad_lines",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("missing_intervals", "only_here", "missing_spikes")]))
+
+
+def revision_impact_by_month(prices: DataFrame, typed: DataFrame) -> DataFrame:
+    """Per series and month: how means and spikes of ``prices`` change if the newest landed price replaced each.
+
+    Only accepted files and lines with a price count; a row without such a line keeps its price.
+    """
+    newest = (accepted_lines(typed).groupBy(*KEY)
+              .agg(F.max_by("rrp", F.when(F.col("rrp").isNotNull(), _load_order())).alias("_newest")))
+    newer = F.coalesce(F.col("_newest"), F.col("rrp"))
+    is_spike, becomes_spike = flags.spike_flag("rrp"), flags.spike_flag("newest")
+    return (prices.select(*KEY, "rrp").join(newest, list(KEY), "left").withColumn("newest", newer)
+            .groupBy("region", cal.year_month("settlement_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if(~F.col("newest").eqNullSafe(F.col("rrp"))).alias("revised"),
+                 mean_double("rrp").alias("avg_price"),
+                 mean_double("newest").alias("newest_avg_price"),
+                 F.count_if(becomes_spike > is_spike).alias("spikes_gained"),
+                 F.count_if(is_spike > becomes_spike).alias("spikes_lost")))

@@ -133,3 +133,7 @@ def hourly_price_by_temperature_band(spark: SparkSession, root: str) -> DataFram
 
 def spike_episode_profile(spark: SparkSession, root: str) -> DataFrame:
     return series.episode_profile(series.spike_episodes(_prices(spark, root)))
+
+
+def input_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return feat.input_correlations(features_frame(spark, root))

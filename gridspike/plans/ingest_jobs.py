@@ -60,6 +60,19 @@ def load_price_batches(spark: SparkSession, root: str) -> DataFrame:
     return loads.run_price_load(spark, root, new_work_dir(spark, "price-load"), LOADED_AT)
 
 
+def publish_checked_loads(spark: SparkSession, root: str) -> DataFrame:
+    return loads.run_checked_loads(spark, root, new_work_dir(spark, "checked-loads"), LOADED_AT)
+
+
+def rejected_file_losses(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.rejected_file_losses(_typed(spark, root), tables.landing_batches(spark, root),
+                                       tables.price_store(spark, root))
+
+
+def revision_impact_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.revision_impact_by_month(load_price_batches(spark, root), _typed(spark, root))
+
+
 def explode_weather_payloads(spark: SparkSession, root: str) -> DataFrame:
     return weather.explode_payloads(tables.weather_payloads(spark, root))
 

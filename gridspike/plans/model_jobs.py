@@ -180,3 +180,13 @@ def forecast_threshold_tuning(spark: SparkSession, root: str) -> DataFrame:
     model = saved_model(spark, root, fs)
     scored = sm.score(model, rows.where(F.col("split") == "test"))
     return ev.probability_sweep(scored)
+
+
+def risk_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How often spikes occur at each risk the saved models state, on their test rows."""
+    features, out = _features(spark, root), []
+    for fs in (sm.NOWCAST, sm.FORECAST_ONLY):
+        test = sm.model_rows(features, fs).where(F.col("split") == "test")
+        bands = ev.risk_calibration(sm.score(saved_model(spark, root, fs), test))
+        out.append(bands.select(F.lit(fs.name).alias("model"), *bands.columns))
+    return out[0].unionByName(out[1])

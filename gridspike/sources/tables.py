@@ -64,6 +64,12 @@ SCHEMAS = {
     "weather_store": WEATHER_STORE,
 }
 
+# Declared keys of the stored tables: columns that are never null, and unique keys by name.
+KEYS = {
+    "price_store": (["id", "region", "settlement_date"], {"id": ["id"], "key": ["region", "settlement_date"]}),
+    "weather_store": (["nem_hour"], {"nem_hour": ["nem_hour"]}),
+}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -156,13 +162,26 @@ def price_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_weather_json(spark: SparkSession, path: str) -> DataFrame:
-    """Landed weather replies as JSON documents (one reply per file) in the payload shape.
+    """All weather reply files under ``path`` in the shape of the landed table, one row per file.
 
-    The reply's own fields are ``latitude``, ``longitude``, ``timezone`` and
-    ``hourly``; ``payload_id`` and ``fetched_at`` come from the landing and
-    may be absent, in which case they are NULL.
+    A reply holds ``latitude``, ``longitude``, ``timezone`` and ``hourly``. Its id and fetch time come from
+    the file, as for price files. ``file_name`` is the path, and ``unreadable`` marks files that are no
+    JSON or hold a value of the wrong type; their fields are NULL.
     """
-    return spark.read.schema(WEATHER_PAYLOADS).option("multiLine", "true").json(path)
+    fields = [f for f in WEATHER_PAYLOADS.fields if f.name not in ("payload_id", "fetched_at")]
+    schema = T.StructType([T.StructField("reply", T.StructType(fields)), T.StructField("_broken", T.StringType())])
+    batch_id, landed_at = _delivery()
+    # Inside another object, text after the reply breaks it; alone, the parser would stop before that.
+    wrapped = F.concat(F.lit('{"reply":'), F.col("content").cast("string"), F.lit("}"))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select(batch_id.alias("payload_id"), landed_at.alias("fetched_at"), F.col("path").alias("file_name"),
+                     F.is_valid_utf8(F.col("content").cast("string")).alias("_is_text"),
+                     F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": "_broken",
+                                                   "allowNonNumericNumbers": "false"}).alias("_file")))
+    readable = F.col("_is_text") & F.col("_file._broken").isNull() & F.col("_file.reply").isNotNull()
+    return files.select("payload_id", "fetched_at",
+                        *[F.when(readable, F.col(f"_file.reply.{f.name}")).alias(f.name) for f in fields],
+                        "file_name", (~readable).alias("unreadable"))
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:

@@ -16,7 +16,7 @@ QUERIES = ["calendar_features", "price_flags", "join_hourly_weather", "weather_c
            "lag_and_rolling_price", "rolling_mean_excluding_current",
            "latest_scoreable_interval", "interval_at_or_latest", "interval_gaps",
            "spike_episodes", "split_summary", "extreme_temperature_prices",
-           "temperature_band_prices", "spike_episode_profile",
+           "temperature_band_prices", "input_correlations", "spike_episode_profile",
            "hourly_price_by_temperature_band"]
 
 

@@ -10,7 +10,7 @@ from tests.compare import assert_same, duck
 
 QUERIES = ["parse_price_lines", "price_line_violations", "batch_quality_report",
            "first_landed_prices", "ignored_price_revisions", "conflicting_revisions",
-           "file_latency", "explode_weather_payloads", "weather_payload_violations",
+           "file_latency", "rejected_file_losses", "revision_impact_by_month", "explode_weather_payloads", "weather_payload_violations",
            "load_weather_payloads", "weather_revision_report", "weather_gaps"]
 
 

@@ -1,9 +1,16 @@
-"""Constraint checks and the weather JSON reader."""
+"""Constraint checks, table versions and the weather file load."""
 
+import datetime as dt
 import json
+import os
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
 
 from gridspike.operators.quality import check_constraints
-from gridspike.sources import tables
+from gridspike.plans import loads
+from gridspike.sources import store, tables
 
 
 def test_constraint_report(spark):
@@ -17,14 +24,73 @@ def test_constraint_report(spark):
                    ("fits_type", "rrp"): 1, ("unique", "region,ts"): 1}
 
 
-def test_read_weather_json(spark, tmp_path):
-    # A made-up reply in the shape the weather service returns.
-    reply = {"payload_id": 1, "fetched_at": "2025-07-01T00:00:00", "latitude": -36.4,
-             "longitude": 148.0, "timezone": "UTC",
-             "hourly": {"time": ["2025-05-31T14:00", "2025-05-31T15:00"],
-                        "temperature_2m": [9.4, None]}}
-    (tmp_path / "r1.json").write_text(json.dumps(reply, indent=2))
-    df = tables.read_weather_json(spark, str(tmp_path))
-    row = df.first()
-    assert row.payload_id == 1 and row.hourly.time[1] == "2025-05-31T15:00"
-    assert row.hourly.temperature_2m[1] is None
+REPLY = {"latitude": -36.4, "longitude": 148.0, "timezone": "UTC",
+         "hourly": {"time": ["2025-05-31T14:00", "2025-05-31T15:00"], "temperature_2m": [9.4, None]}}
+
+
+def test_weather_files_are_loaded_or_rejected_one_by_one(spark, tmp_path):
+    # Made-up replies in the shape the weather service returns.
+    good = json.dumps(REPLY, indent=2)
+    files = {"1_20250701T000000.json": good, "2_20250702T000000.json": good.replace("9.4", "8.25"),
+             "3_20250703T000000.json": good.replace("9.4", '"warm"'), "4_20250703T000000.json": good[:-9],
+             "5_20250703T000000.json": good + " more", "6_20250703T000000.json": "{}",
+             "7_20250703T000000.json": good.replace("9.4", "NaN"), "plain.json": good.replace("T15:00", "T14:00")}
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text)
+    rows = {r.payload_id: r for r in tables.read_weather_json(spark, str(tmp_path / "in")).collect()}
+    assert len(rows) == len(files) and str(rows[2].fetched_at) == "2025-07-02 00:00:00"
+    assert rows[1].hourly.time[1] == "2025-05-31T15:00" and rows[1].hourly.temperature_2m == [9.4, None]
+    initial = spark.createDataFrame([(dt.datetime(2025, 6, 1, 1), Decimal("3.00"))], tables.WEATHER_STORE)
+    for _ in range(2):  # loading the folder again changes nothing
+        hours = loads.run_weather_file_load(spark, str(tmp_path / "in"), initial, str(tmp_path / "w"))
+        assert sorted(map(tuple, hours.collect())) == [(dt.datetime(2025, 6, 1, 0), Decimal("8.25")),
+                                                       (dt.datetime(2025, 6, 1, 1), Decimal("3.00"))]
+        rejected = store.read_latest(spark, str(tmp_path / "w" / "weather_quarantine")).collect()
+        reasons = {r.file_name.rsplit("/", 1)[1].split("_")[0]: r.reason for r in rejected}
+        assert reasons == {**dict.fromkeys("3457", "unreadable_file"), "6": "missing_hourly", "plain.json": "repeated_hour"}
+
+
+PRICES = [(1, "A", dt.datetime(2026, 1, 1), Decimal(5), Decimal(6), "TRADE", None)]
+
+
+def test_loads_share_files_and_readers_see_whole_versions(spark, tmp_path):
+    root = str(tmp_path / "t")
+    prices = spark.createDataFrame(PRICES, tables.PRICE_STORE)
+    first = store.publish_version(prices, root)
+    second = store.draft_version(prices.withColumn("id", F.lit(2).cast("long")), root, keep=first)
+    assert store.latest_version(spark, root) == first  # as after a stop before the end
+    assert store.read_latest(spark, root).count() == 1 and store.read_version(spark, second).count() == 2
+    store.publish_draft(spark, second)
+    assert store.read_latest(spark, root).count() == 2
+    assert store.version_parts(spark, second) == [first, second]
+    for number in range(3, 40):
+        path = store.draft_version(prices.withColumn("id", F.lit(number).cast("long")), root, keep=store.latest_version(spark, root))
+        store.publish_draft(spark, path)
+    assert sorted(r.id for r in store.read_latest(spark, root).collect()) == list(range(1, 40))
+    assert len(store.version_parts(spark, path)) < store.MOST_SMALL_PARTS
+
+
+def test_only_sound_tables_are_published(spark, sf001, tmp_path):
+    broken = tmp_path / "tables"
+    broken.mkdir()
+    for name in ("price_landing", "landing_batches", "weather_payloads", "weather_store"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), broken / f"{name}.parquet")
+    stored = tables.price_store(spark, sf001)
+    stored.unionByName(stored.limit(1)).write.parquet(str(broken / "price_store.parquet"))
+    work = str(tmp_path / "w")
+    found = loads.run_checked_loads(spark, str(broken), work).collect()
+    violations = {c.check_name: c.violations for c in found if c.violations}
+    assert violations == {"id_unique": 1, "key_unique": 1}
+    assert {(c.table_name, c.published) for c in found} == {("price_store", False), ("weather_store", True)}
+    assert store.read_latest(spark, f"{work}/price_store").count() == stored.count() + 1
+    assert store.read_latest(spark, f"{work}/weather_store").count() == next(c.rows for c in found if c.published)
+
+
+def test_a_load_never_publishes_broken_keys(spark, tmp_path):
+    root = str(tmp_path / "t")
+    current = store.publish_version(spark.createDataFrame(PRICES, tables.PRICE_STORE), root)
+    draft = loads.Draft(store.draft_version(spark.createDataFrame(PRICES * 2, tables.PRICE_STORE), root, keep=current), 0)
+    with pytest.raises(loads.ConstraintError):
+        loads.publish(spark, draft, "price_store", current)
+    assert store.latest_version(spark, root) == current
