@@ -22,7 +22,8 @@ from gridspike.streaming.weather_stream import WeatherPayloadStream
 
 def _price_stream(spark: SparkSession, root: str, purpose: str, state: str | None) -> PriceLandingStream:
     return PriceLandingStream(spark, state or new_work_dir(spark, purpose), tables.price_store(spark, root),
-                              tables.landing_batches(spark, root))
+                              tables.landing_batches(spark, root),
+                              initial_path=tables.table_path(root, "price_store"))
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:

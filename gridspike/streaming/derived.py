@@ -21,21 +21,27 @@ def _stage(stream: PriceLandingStream, step: str) -> DataFrame | None:
 
 
 class SpikeAlerts:
-    """Writes one alert per newly inserted spike interval as its file is applied."""
+    """Writes one alert per inserted spike interval as its file is applied.
+
+    A key alerts once: keys with an alert from an earlier step are left out, also when
+    an earlier-landed file takes them over later.
+    """
 
     def __init__(self, threshold: float = 300):
         self.threshold = threshold
 
     def __call__(self, stream: PriceLandingStream, step: str) -> None:
-        stage = _stage(stream, step)
-        decided = stream.decisions()
-        if stage is None or decided is None:
-            return
-        accepted = decided.where((F.col("step") == step) & (F.col("status") == "accepted"))
-        raised = (stage.join(accepted.select("batch_id"), "batch_id", "left_semi")
-                  .where(F.col("rrp") > F.lit(self.threshold)))
+        raised = _stage(stream, step).where(F.col("rrp") > F.lit(self.threshold))
+        before = stream._read("alerts")
+        if before is not None:
+            before = before.where(F.col("step") < step)
+            raised = raised.join(before, ["region", "settlement_date"], "left_anti")
         self.shape(raised).write.mode("overwrite").parquet(stream._p("alerts", step))
 
+    def written(self, stream: PriceLandingStream) -> DataFrame:
+        """The alerts as they were raised."""
+        return stream._read("alerts").drop("step")
+
     @staticmethod
     def shape(rows: DataFrame) -> DataFrame:
         return rows.select("region", "settlement_date", "rrp", "batch_id", "landed_at",
@@ -60,7 +66,9 @@ class RegionMonthSummary:
         if store.exists(stream.spark, f"{path}/_SUCCESS"):
             return
         summary = reports.monthly_summary_by_region(stream.initial)
-        summary.write.mode("overwrite").partitionBy("month").parquet(path)
+        # Only a static overwrite leaves the marker that ends the setup.
+        (summary.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("month").parquet(path))
 
     def __call__(self, stream: PriceLandingStream, step: str) -> None:
         self.bootstrap(stream)
@@ -73,13 +81,16 @@ class RegionMonthSummary:
         stored = stream.stored()
         in_months = stored.where(cal.year_month("settlement_date").isin(*months))
         fresh = reports.monthly_summary_by_region(in_months)
+        # One row without a region keeps a month's folder, so months that lost all rows are replaced, too.
+        empty = stage.select("month", F.lit(0).cast("long").alias("rows")).distinct()
+        fresh = fresh.unionByName(empty, allowMissingColumns=True)
         tmp = stream._p("summary_stage", step)
         fresh.write.mode("overwrite").partitionBy("month").parquet(tmp)
         store.overwrite_partitions(stream.spark.read.parquet(tmp), self._path(stream), ("month",))
 
     def current(self, stream: PriceLandingStream) -> DataFrame:
         self.bootstrap(stream)
-        return (stream.spark.read.parquet(self._path(stream))
+        return (stream.spark.read.parquet(self._path(stream)).where("rows > 0")
                 .select("region", "month", "avg_price", "avg_demand", "spike_count",
                         "negative_count", "rows"))
 

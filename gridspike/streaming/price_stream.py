@@ -3,27 +3,31 @@
 The stream applies the batch load's rules incrementally with ``foreachBatch``
 and keeps its own durable state under one folder on shared storage:
 
-* ``lines/step=<s>``: every landed line received in step ``s``, as landed.
-* ``decisions/step=<s>``: files closed in step ``s``: accepted or rejected,
+* ``lines/step=<s>``: the lines received in step ``s``, typed and judged once.
+* ``places/step=<s>``: the files those lines belong to, one row each.
+* ``decisions/step=<s>``: files decided in step ``s``: accepted or rejected,
   with the file name and the first failing reason (the quarantine report).
 * ``inserted/month=<yyyy-MM>``: rows the stream inserted, with the winning
   line's load order (landed_at, batch_id, line_no) and id.
+* ``stored/v=<n>``: the whole stored table after each step that changed it, for other
+  jobs to read. Versions share files (see :mod:`gridspike.sources.store`).
 * ``marks/step=<s>``: the id base and the landing-time watermark of the step.
 * ``done/step=<s>``: written last; a step with it is never applied again.
 
-A file is closed, judged and applied as a whole once a line with a later
-landing time has arrived (lines of a file share one landing time and land in
-landing order), or by :meth:`PriceLandingStream.flush` at the end of the
-input. So no file is ever partly applied, however its lines are split across
-increments. For each key the stored row wins, else the first accepted line in
-load order, even when an earlier-landed file is processed later: the merge is
-a minimum over load order and keeps the id the key first received.
+A file is decided and applied as a whole once a line with a later landing time has
+arrived (lines of a file share one landing time and mostly land in landing order), or by
+:meth:`PriceLandingStream.flush` at the end of the input. If more of its lines arrive after
+that, the file is decided anew over all its lines. When a bad line turns an accepted file into a rejected one,
+its rows are taken back, and the next line in load order from another accepted file fills each of
+their keys. So lines may be split over increments in any order, and the result is that of the
+batch load. A step reads only the earlier steps that hold lines of the files it decides; only taking
+rows back searches all lines.
 
 Every step is idempotent: its outputs are recomputed from the staged lines
 and overwritten in place, its id base is fixed in ``marks`` before any row is
-written, and the merge is a minimum. Spark's checkpoint records which offsets
-were committed; a replayed step (after a crash or restart) produces the same
-state, so nothing is lost or applied twice.
+written, and the merge is a minimum over load order that keeps the id a key first received. Spark's
+checkpoint records which offsets were committed; a replayed step (after a crash or restart)
+produces the same state, so nothing is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,12 +69,16 @@ class PriceLandingStream:
     """Applies landed price lines to a stored price table, step by step."""
 
     def __init__(self, spark: SparkSession, state_root: str, initial: DataFrame,
-                 batches: DataFrame | None = None, loaded_at: dt.datetime | None = None):
+                 batches: DataFrame | None = None, loaded_at: dt.datetime | None = None,
+                 initial_path: str | None = None):
+        """``initial`` is the stored table before the stream. If ``initial_path`` tells where it
+        lies, the published table shares its files; otherwise they are copied once."""
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.initial = initial.select(*STORED_COLUMNS)
         self.batches = batches
         self.loaded_at = loaded_at
+        self.initial_path = initial_path
         self.on_applied = []
 
     # -- paths -------------------------------------------------------------
@@ -111,15 +119,21 @@ class PriceLandingStream:
                 *STORED_COLUMNS, F.lit(None).cast("long").alias("batch_id"),
                 F.lit(None).cast("int").alias("line_no"),
                 F.lit(None).cast("timestamp_ntz").alias("landed_at"))
-        return df.select(*INSERTED_COLUMNS)
+        # A key whose row was taken back and not filled again keeps only its id.
+        return df.where(F.col("batch_id").isNotNull()).select(*INSERTED_COLUMNS)
 
     def stored(self) -> DataFrame:
         """The stored table now: the initial rows plus the rows the stream inserted."""
         return self.initial.unionByName(self.inserted().select(*STORED_COLUMNS))
 
     def decisions(self) -> DataFrame | None:
+        """Every decision with its step; the last one of a file holds."""
         return self._read("decisions")
 
+    def published(self) -> DataFrame:
+        """The stored table as other jobs see it, which is :meth:`stored` after each step."""
+        return store.read_latest(self.spark, self._p("stored"), tables.PRICE_STORE)
+
     # -- one step ----------------------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` handler for streaming epoch ``epoch_id``."""
@@ -147,46 +161,55 @@ class PriceLandingStream:
         if self._done(step):
             log.info("step %s already applied", step)
             return
-        spark = self.spark
-        batch.select(*tables.PRICE_LANDING.fieldNames()).write.mode("overwrite").parquet(
-            self._p("lines", step))
-        lines = self._read("lines").select(*tables.PRICE_LANDING.fieldNames())
-        marks = self._marks(step, lines)
-
-        decided = self.decisions()
-        typed = ingest.type_lines(lines)
-        open_files = typed.select("batch_id", "landed_at")
-        if decided is not None:
-            earlier = decided.where(F.col("step") != F.lit(step)).select("batch_id")
-            open_files = open_files.join(earlier, "batch_id", "left_anti")
-        closing = open_files.groupBy("batch_id").agg(F.max("landed_at").alias("_landed"))
+        ingest.type_lines(batch).write.mode("overwrite").parquet(self._p("lines", step))
+        arrived = self.spark.read.parquet(self._p("lines", step))
+        (arrived.groupBy("batch_id").agg(F.max("landed_at").alias("landed_at"))
+         .write.mode("overwrite").parquet(self._p("places", step)))
+        marks = self._marks(step)
+
+        earlier = self._decided_before(step)
+        places = self._read("places")
+        pending = (places.groupBy("batch_id")
+                   .agg(F.max("landed_at").alias("_landed"), F.max("step").alias("_last"))
+                   .join(earlier, "batch_id", "left")
+                   .where(F.col("_decided").isNull() | (F.col("_decided") < F.col("_last"))))
         if not flush:
-            wm = marks["watermark"]
-            if wm is None:
-                closing = closing.limit(0)
-            else:
-                closing = closing.where(F.col("_landed") < cal.ntz_literal(wm))
-        closing_lines = typed.join(closing.select("batch_id"), "batch_id", "left_semi")
-        closing_lines.write.mode("overwrite").parquet(self._p("closing", step))
+            pending = pending.where(F.col("_landed") < cal.ntz_literal(marks["watermark"]))
+        closing = pending.select("batch_id")
+        steps = [r.step for r in places.join(closing, "batch_id", "left_semi").select("step").distinct().collect()]
+        self._lines(steps).join(closing, "batch_id", "left_semi").write.mode("overwrite").parquet(self._p("closing", step))
         closing_lines = self.spark.read.parquet(self._p("closing", step))
         self._write_decisions(closing_lines, step)
-        self._merge(closing_lines, step, marks["base"])
+        self._merge(closing_lines, earlier, step, marks["base"])
         for hook in self.on_applied:
             hook(self, step)
-        spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(
             self._p("done", step))
 
-    def _marks(self, step: str, lines: DataFrame) -> dict:
+    def _lines(self, steps: list[str] | None = None) -> DataFrame:
+        """Typed lines of some steps, or of all."""
+        empty = ingest.type_lines(self.spark.createDataFrame([], tables.PRICE_LANDING))
+        if steps is None:
+            steps = self._steps("")
+        return self.spark.read.schema(empty.schema).parquet(*[self._p("lines", s) for s in steps]) if steps else empty
+
+    def _decided_before(self, step: str) -> DataFrame:
+        """(batch_id, _status, _decided): the last decision on each file before ``step``."""
+        decided = self.decisions()
+        if decided is None:
+            return self.spark.createDataFrame([], "batch_id long, _status string, _decided string")
+        return (decided.where(F.col("step") < step).groupBy("batch_id")
+                .agg(F.max_by("status", "step").alias("_status"), F.max("step").alias("_decided")))
+
+    def _marks(self, step: str) -> dict:
         path = self._p("marks", step)
-        if store.exists(self.spark, f"{path}/_SUCCESS"):
-            row = self.spark.read.parquet(path).first()
-        else:
+        if not store.exists(self.spark, f"{path}/_SUCCESS"):
             ids = [self._initial_max_id(), self.inserted().agg(F.max("id")).first()[0] or 0]
-            wm = lines.agg(F.max("landed_at")).first()[0]
-            df = self.spark.createDataFrame([(max(ids) + 1, wm)],
+            wm = self._read("places").agg(F.max("landed_at")).first()[0]
+            df = self.spark.createDataFrame([(max(ids) + 1, wm or dt.datetime(1900, 1, 1))],
                                             "base long, watermark timestamp_ntz")
             df.write.mode("overwrite").parquet(path)
-            row = self.spark.read.parquet(path).first()
+        row = self.spark.read.parquet(path).first()
         return {"base": row.base, "watermark": row.watermark}
 
     def _initial_max_id(self) -> int:
@@ -213,41 +236,75 @@ class PriceLandingStream:
         (d.select("batch_id", "file_name", "landed_at", "status", "bad_lines", "reason")
          .write.mode("overwrite").parquet(self._p("decisions", step)))
 
-    def _merge(self, closing_lines: DataFrame, step: str, base: int) -> None:
+    def _merge(self, closing_lines: DataFrame, earlier: DataFrame, step: str, base: int) -> None:
+        """Rewrite the months whose rows this step's decisions change, then publish the table."""
         key = list(ingest.KEY)
-        first = ingest.first_landed(closing_lines)
-        cand = ingest.new_rows(first, self.initial)
-        per_file = cand.groupBy("batch_id").agg(F.max("line_no").cast("long").alias("_span"),
-                                                F.min("landed_at").alias("_landed"))
-        before = Window.orderBy("_landed", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_file.select("batch_id",
-                                  F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_off"))
         created = (cal.ntz_literal(self.loaded_at) if self.loaded_at is not None
                    else F.localtimestamp())
-        cand = (cand.join(offsets, "batch_id")
-                .select(*key, "total_demand", "rrp", "period_type", "batch_id", "line_no",
-                        "landed_at",
-                        (F.lit(base) + F.col("_off") + F.col("line_no").cast("long")).alias("id"),
-                        created.alias("created_at"))
-                .withColumn("_month", cal.year_month("settlement_date")))
-        months = cand.select("_month").distinct()
-        existing = self.inserted().withColumn("_month", cal.year_month("settlement_date"))
-        touched = existing.join(months, "_month", "left_semi")
-        both = touched.select(*INSERTED_COLUMNS, "_month").unionByName(
-            cand.select(*INSERTED_COLUMNS, "_month"))
-        order = F.struct("landed_at", "batch_id", "line_no")
-        merged = (both.groupBy(*key, "_month")
+        first = ingest.new_rows(ingest.first_landed(closing_lines), self.initial)
+        cand = (first.join(ingest.id_offsets(closing_lines), "batch_id")
+                .withColumn("id", F.lit(base) + F.col("id_offset") + F.col("line_no").cast("long"))
+                .withColumn("created_at", created).select(*INSERTED_COLUMNS))
+        rejected = self.spark.read.parquet(self._p("decisions", step)).where("status = 'rejected'")
+        withdrawn = rejected.join(earlier.where("_status = 'accepted'"), "batch_id", "left_semi").select("batch_id")
+        existing = self._read("inserted", STAGE_SCHEMA) if self._has_rows("inserted") else None
+        if existing is None:
+            existing = self.spark.createDataFrame([], STAGE_SCHEMA)
+        if not withdrawn.isEmpty():
+            lost = existing.join(withdrawn, "batch_id", "left_semi").select(*key)
+            good = self._decided_before(f"{step}~").where("_status = 'accepted'").select("batch_id")
+            others = (self._lines().where("settlement_date is not null").join(lost, key, "left_semi")
+                      .join(good, "batch_id", "left_semi"))
+            refill = ingest.first_landed(others).withColumn("id", F.lit(None).cast("long"))
+            cand = cand.unionByName(refill.withColumn("created_at", created).select(*INSERTED_COLUMNS))
+            gone = existing.join(withdrawn, "batch_id", "left_semi").select(
+                "id", *key, *[F.lit(None).cast(existing.schema[c].dataType).alias(c)
+                              for c in INSERTED_COLUMNS if c not in ("id", *key)])
+            cand = cand.unionByName(gone.select(*INSERTED_COLUMNS))
+            existing = existing.join(withdrawn, "batch_id", "left_anti")
+        cand = cand.withColumn("month", cal.year_month("settlement_date"))
+        touched = existing.join(cand.select("month").distinct(), "month", "left_semi")
+        both = touched.select(*INSERTED_COLUMNS, "month").unionByName(cand)
+        order = F.when(F.col("batch_id").isNotNull(), F.struct("landed_at", "batch_id", "line_no"))
+        merged = (both.groupBy(*key, "month")
                   .agg(F.min_by(F.struct("total_demand", "rrp", "period_type", "batch_id",
                                          "line_no", "landed_at", "created_at"), order).alias("w"),
                        F.min("id").alias("id"))
                   .select("id", *key, "w.total_demand", "w.rrp", "w.period_type", "w.created_at",
-                          "w.batch_id", "w.line_no", "w.landed_at",
-                          F.col("_month").alias("month")))
-        stage = self._p("stage", step)
-        merged.write.mode("overwrite").partitionBy("month").parquet(stage)
+                          "w.batch_id", "w.line_no", "w.landed_at", "month"))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("month").parquet(self._p("stage", step)))
         staged = self.stage(step)
-        if staged.limit(1).count():
+        if not staged.isEmpty():
             store.overwrite_partitions(staged, self._p("inserted"), ("month",))
+        self._publish(staged)
+
+    def _publish(self, staged: DataFrame) -> None:
+        """Bring the published table up to date with the months in ``staged``.
+
+        New rows are added to the files of the version before. Only where published rows
+        changed are all rows of the stream written again.
+        """
+        root = self._p("stored")
+        if store.latest_version(self.spark, root) is None:
+            if self.initial_path:
+                store.adopt_table(self.spark, self.initial_path, root)
+            else:
+                store.publish_version(self.initial, root)
+        current = store.latest_version(self.spark, root)
+        rows = staged.where(F.col("batch_id").isNotNull()).select(*STORED_COLUMNS)
+        months = staged.select("month").distinct()
+        known = (self.published().where(F.col("id") > self._initial_max_id())
+                 .withColumn("month", cal.year_month("settlement_date"))
+                 .join(months, "month", "left_semi").select(*STORED_COLUMNS))
+        if known.exceptAll(rows).isEmpty():
+            added = rows.exceptAll(known)
+            if added.isEmpty():
+                return
+            draft = store.draft_version(added, root, keep=current)
+        else:
+            draft = store.draft_version(self.inserted().select(*STORED_COLUMNS), root, keep=store.version_path(root, 1))
+        store.publish_draft(self.spark, draft)
 
     # -- running -----------------------------------------------------------
     def run(self, source: DataFrame, flush_at_end: bool = True) -> None:

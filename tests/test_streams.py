@@ -5,6 +5,7 @@ landing order so the stream sees many increments; the final stored table must
 equal the batch load.
 """
 
+import datetime as dt
 import os
 import uuid
 
@@ -12,11 +13,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gridspike.operators import reports
 from gridspike.plans import loads
 from gridspike.sources import tables
 from gridspike.streaming import derived
 from gridspike.streaming.price_stream import PriceLandingStream, landed_lines_stream
 from gridspike.streaming.weather_stream import WeatherPayloadStream, payload_stream
+from tests.conftest import data_root
 
 COLS = ["region", "settlement_date", "total_demand", "rrp", "period_type"]
 
@@ -115,6 +118,46 @@ def test_out_of_order_increments_keep_first_line(spark, sf001, tmp_path, batch_r
     assert _same(stream.stored().select(COLS), batch_result)
 
 
+def test_lines_in_any_order_equal_batch(spark, tmp_path):
+    root = os.path.join(data_root(), "sf0.001")
+    lines, initial = tables.price_landing(spark, root), tables.price_store(spark, root)
+    part = F.pmod(F.xxhash64("batch_id", "line_no"), F.lit(4))
+    stream = PriceLandingStream(spark, str(tmp_path / "state"), initial)
+    alerts, summary = derived.SpikeAlerts(), derived.RegionMonthSummary()
+    stream.on_applied += [alerts, summary]
+    for i in range(4):
+        stream.apply(lines.where(part == i), f"e{i:012d}", flush=False)
+    stream.flush()
+    expected = loads.run_price_load(spark, root, str(tmp_path / "batch"))
+    assert _same(stream.stored().select(COLS), expected.select(COLS))
+    assert _same(stream.published(), stream.stored())
+    assert stream.stored().select("id").distinct().count() == expected.count()
+    written = alerts.written(stream).select("region", "settlement_date")
+    assert written.count() == written.distinct().count()
+    assert alerts.current(stream).select("region", "settlement_date").exceptAll(written).isEmpty()
+    assert _same(summary.current(stream), reports.monthly_summary_by_region(expected))
+
+
+def test_a_late_bad_line_takes_its_file_back(spark, tmp_path):
+    # Made-up lines: file 1 lands first and wins both keys, until its last line turns out bad.
+    def lines(*rows):
+        return spark.createDataFrame([(b, n, "A", f"2026-03-01 00:{m}:00", "10", p, "TRADE", dt.datetime(2026, 3, day))
+                                      for b, n, m, p, day in rows], tables.PRICE_LANDING)
+
+    def prices():
+        return {r.settlement_date.minute: int(r.rrp) for r in stream.published().collect()}
+
+    stream = PriceLandingStream(spark, str(tmp_path / "state"), spark.createDataFrame([], tables.PRICE_STORE))
+    stream.apply(lines((1, 1, "05", "400", 2), (1, 2, "10", "2", 2), (2, 1, "05", "500", 3), (3, 1, "15", "3", 4)), "e000000000000", flush=False)
+    assert prices() == {5: 400, 10: 2}
+    ids = {r.settlement_date: r.id for r in stream.stored().collect()}
+    stream.apply(lines((1, 3, "20", "much", 2), (4, 1, "10", "7", 5)), "e000000000001", flush=False)
+    assert prices() == {5: 500, 15: 3}
+    stream.flush()
+    assert prices() == {5: 500, 10: 7, 15: 3}
+    assert {t: i for t, i in ((r.settlement_date, r.id) for r in stream.stored().collect()) if t in ids} == ids
+
+
 def test_weather_stream_in_increments_equals_batch(spark, sf001, tmp_path):
     payloads = tables.weather_payloads(spark, sf001)
     folder = str(tmp_path / "replies")
