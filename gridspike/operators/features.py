@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridspike.functions import calendar as cal
@@ -117,6 +117,25 @@ def with_split(features: DataFrame, at: dt.datetime = SPLIT_AT) -> DataFrame:
         "split", F.when(F.col(TS) < cal.ntz_literal(at), F.lit("train")).otherwise(F.lit("test")))
 
 
+def with_spike_ahead(features: DataFrame, rows: int = 12, at: dt.datetime = SPLIT_AT) -> DataFrame:
+    """Rows with at least ``rows`` later rows in their series, labelled for a warning ahead.
+
+    ``is_spike`` becomes 1 if any of the next ``rows`` rows is a spike; the row itself doesn't count.
+    ``split`` is ``train`` if all of them lie before ``at``, ``test`` for rows from ``at`` on, else NULL.
+    The last of the next rows sees the others and the row itself behind it, so no window looks ahead.
+    """
+    columns = features.columns
+
+    def build(w: WindowSpec) -> dict[str, Column]:
+        return {"_row": F.lag(F.struct(*columns), rows).over(w),
+                "_ahead": F.max("is_spike").over(w.rowsBetween(-(rows - 1), Window.currentRow))}
+
+    seen = series.over_preceding_rows(features, build, rows, tiebreak=()).where(F.col("_row").isNotNull())
+    cut = cal.ntz_literal(at)
+    split = F.when(F.col(TS) < cut, F.lit("train")).when(F.col(f"_row.{TS}") >= cut, F.lit("test"))
+    return seen.select(*[F.col("_ahead" if c == "is_spike" else f"_row.{c}").alias(c) for c in columns], split.alias("split"))
+
+
 def scoreable(features: DataFrame) -> DataFrame:
     """Rows with a known previous price, the rows both spike models use."""
     return features.where(F.col("rrp_prev_interval").isNotNull())

@@ -134,6 +134,24 @@ def rolling_excluding_current(prices: DataFrame, keys: Sequence[str] = KEYS, pri
     return over_preceding_rows(prices, build, rows, keys, TS, tiebreak, block_rows)
 
 
+def recent_rows(prices: DataFrame, rows: int = 12, keys: Sequence[str] = KEYS, ts: str = TS,
+                price: str = PRICE) -> DataFrame:
+    """The newest days of each series, enough for the ``rows``-row window of its newest scoreable row.
+
+    That row follows a known price, so it lies on or after the second newest day with prices.
+    Days are chosen by their row counts; the only window runs over one row per series and day.
+    """
+    keys = list(keys)
+    days = (prices.groupBy(*keys, F.to_date(ts).alias("_day"))
+            .agg(F.count(F.lit(1)).alias("_rows"), F.max(F.when(F.col(price).isNotNull(), 1).otherwise(0)).alias("_priced")))
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_day"))
+    days = days.withColumn("_priced_days", F.sum("_priced").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    counted = F.sum(F.when(F.col("_priced_days") >= 2, F.col("_rows")).otherwise(0))
+    newer = F.coalesce(counted.over(newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chosen = days.withColumn("_newer", newer).where(F.col("_newer") < rows).select(*keys, "_day")
+    return prices.withColumn("_day", F.to_date(ts)).join(chosen, [*keys, "_day"], "left_semi").drop("_day")
+
+
 def latest_scoreable(features: DataFrame, keys: Sequence[str] = KEYS, ts: str = TS,
                      tiebreak: Sequence[str] = TIEBREAK) -> DataFrame:
     """Per series, the newest row whose previous price is known.

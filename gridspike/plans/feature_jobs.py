@@ -86,6 +86,12 @@ def features_frame(spark: SparkSession, root: str) -> DataFrame:
     return feat.build_features(_prices(spark, root), tables.weather_store(spark, root))
 
 
+def latest_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature row of each series' newest scoreable interval, without a window over its history."""
+    recent = series.recent_rows(_prices(spark, root))
+    return series.latest_scoreable(feat.build_features(recent, tables.weather_store(spark, root)), tiebreak=())
+
+
 def write_feature_table(features: DataFrame, path: str) -> None:
     """Write the feature table partitioned by month, rows of a series together.
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from gridspike.models import spike_model as sm
 from gridspike.operators import evaluate as ev
 from gridspike.operators import features as feat
-from gridspike.operators import series
 from gridspike.plans import feature_jobs
 from gridspike.session import shared_dir
 from gridspike.sources import store
@@ -47,9 +46,12 @@ def _features(spark, root):
 
 
 def train_and_evaluate(spark: SparkSession, root: str, fs: sm.FeatureSet,
-                       learner: sm.Learner = sm.Learner()) -> DataFrame:
-    """Fit ``fs`` on train rows, save it with its reports, return scored test rows."""
-    rows = sm.model_rows(_features(spark, root), fs).persist()
+                       learner: sm.Learner = sm.Learner(), rows: DataFrame | None = None) -> DataFrame:
+    """Fit ``fs`` on train rows, save it with its reports, return scored test rows.
+
+    ``rows`` may pass feature rows with a ``split`` of their own.
+    """
+    rows = (sm.model_rows(_features(spark, root), fs) if rows is None else rows).persist()
     try:
         train = rows.where(F.col("split") == "train")
         test = rows.where(F.col("split") == "test")
@@ -58,6 +60,8 @@ def train_and_evaluate(spark: SparkSession, root: str, fs: sm.FeatureSet,
         taken = [n for n, _ in store.versions(spark, base)]
         path = store.version_path(base, (max(taken) + 1) if taken else 1)
         model.write().save(f"{path}/model")
+        spark.createDataFrame([sm.trained_on(train, fs, learner)], "settings string, rows bigint, hash string").write.parquet(
+            f"{path}/trained_on")
         spark.createDataFrame([(i, n) for i, n in enumerate(sm.input_names(model))],
                               "position int, name string").coalesce(1).write.parquet(
             f"{path}/inputs")
@@ -98,6 +102,17 @@ def saved_model(spark: SparkSession, root: str, fs: sm.FeatureSet) -> PipelineMo
     return model
 
 
+def current_model(spark: SparkSession, root: str, fs: sm.FeatureSet, rows: DataFrame,
+                  learner: sm.Learner = sm.Learner()) -> PipelineModel:
+    """The saved model, if it was fitted with these settings on the train part of ``rows``; else a new one."""
+    base = latest_model_path(spark, root, fs)
+    wanted = sm.trained_on(rows.where(F.col("split") == "train"), fs, learner)
+    if (base is None or not store.exists(spark, f"{base}/trained_on/_SUCCESS")
+            or tuple(spark.read.parquet(f"{base}/trained_on").first()) != wanted):
+        train_and_evaluate(spark, root, fs, learner, rows)
+    return saved_model(spark, root, fs)
+
+
 def train_nowcast_model(spark: SparkSession, root: str) -> DataFrame:
     return train_and_evaluate(spark, root, sm.NOWCAST)
 
@@ -106,6 +121,13 @@ def train_forecast_only_model(spark: SparkSession, root: str) -> DataFrame:
     return train_and_evaluate(spark, root, sm.FORECAST_ONLY)
 
 
+def train_hour_ahead_model(spark: SparkSession, root: str, learner: sm.Learner = sm.Learner()) -> DataFrame:
+    """Train a classifier for a spike within the next 12 rows, from what is known now."""
+    rows = feat.scoreable(feat.with_spike_ahead(_features(spark, root)))
+    scored = train_and_evaluate(spark, root, sm.HOUR_AHEAD, learner, rows)
+    return scored.withColumnRenamed("is_spike", "spike_ahead")
+
+
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
     rows = sm.model_rows(_features(spark, root), sm.NOWCAST)
     train = rows.where(F.col("split") == "train")
@@ -129,9 +151,7 @@ def score_feature_table(spark: SparkSession, root: str) -> DataFrame:
 def live_spike_risk(spark: SparkSession, root: str) -> DataFrame:
     """Risk in percent, band and alert for the newest scoreable interval of each series."""
     model = saved_model(spark, root, sm.NOWCAST)
-    features = _features(spark, root)
-    latest = series.latest_scoreable(features, tiebreak=())
-    scored = sm.score(model, latest)
+    scored = sm.score(model, feature_jobs.latest_features(spark, root))
     risk = F.col("probability") * F.lit(100.0)
     return scored.select("region", "settlement_date", "rrp", risk.alias("risk_pct"),
                          ev.band_of(risk, (30.0, 70.0)).alias("risk_band"),
@@ -144,31 +164,23 @@ def feature_importance_report(spark: SparkSession, root: str) -> DataFrame:
     return now.unionByName(fore)
 
 
-def compare_feature_sets(spark: SparkSession, root: str) -> DataFrame:
+def compare_feature_sets(spark: SparkSession, root: str, learner: sm.Learner = sm.Learner()) -> DataFrame:
     """Hold-out AUC of the same learner, weighting and split on three input sets.
 
-    The nowcast and forecast-only models are the saved ones (trained on the
-    same rows with the same settings); the variant without temperature is
-    fitted here.
+    A saved model is used only if it was fitted on the same rows with the same settings.
     """
     features = _features(spark, root).persist()
     try:
-        out = None
+        results = []
         for fs in (sm.NOWCAST, sm.FORECAST_ONLY, sm.FORECAST_NO_TEMP):
             rows = sm.model_rows(features, fs)
-            train = rows.where(F.col("split") == "train")
-            test = rows.where(F.col("split") == "test")
-            model = (sm.fit(train, fs) if fs is sm.FORECAST_NO_TEMP
-                     else saved_model(spark, root, fs))
-            auc = ev.roc_auc(sm.score(model, test), label="is_spike", score="probability")
-            counts = rows.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
-                              F.count_if(F.col("split") == "test").alias("test_rows"))
-            part = (counts.join(auc.select("auc"), how="left")
-                    .select(F.lit(fs.name).alias("feature_set"), "train_rows", "test_rows",
-                            "auc"))
-            part = spark.createDataFrame(part.collect(), part.schema)
-            out = part if out is None else out.unionByName(part)
-        return out
+            model = current_model(spark, root, fs, rows, learner)
+            scored = sm.score(model, rows.where(F.col("split") == "test"))
+            auc = ev.roc_auc(scored, label="is_spike", score="probability").first()
+            counts = rows.agg(F.count_if(F.col("split") == "train").alias("train"),
+                              F.count_if(F.col("split") == "test").alias("test")).first()
+            results.append((fs.name, counts.train, counts.test, auc.auc))
+        return spark.createDataFrame(results, "feature_set string, train_rows bigint, test_rows bigint, auc double")
     finally:
         features.unpersist()
 
@@ -177,7 +189,7 @@ def forecast_threshold_tuning(spark: SparkSession, root: str) -> DataFrame:
     """Alert-threshold sweep on the forecast-only model's test probabilities."""
     fs = sm.FORECAST_ONLY
     rows = sm.model_rows(_features(spark, root), fs)
-    model = saved_model(spark, root, fs)
+    model = current_model(spark, root, fs, rows)
     scored = sm.score(model, rows.where(F.col("split") == "test"))
     return ev.probability_sweep(scored)
 

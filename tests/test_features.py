@@ -84,3 +84,15 @@ def test_calendar_ignores_session_zone(spark, zone):
         assert out[2].pk == 0 and out[2].wn == "Thursday" and out[2].ym == "2025-06"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_latest_features_need_no_history(spark, sf001, tmp_path):
+    latest = series.latest_scoreable(feature_jobs.features_frame(spark, sf001), tiebreak=())
+    found = feature_jobs.latest_features(spark, sf001)
+    assert found.exceptAll(latest).count() == 0 and found.count() == latest.count()
+    # Made-up series: few rows a day, and the newest prices are missing.
+    prices = [(i, r, dt.datetime(2025, 6, 1) + dt.timedelta(hours=7 * i), None if i % 9 == 0 or i > last else Decimal(i))
+              for r, last in (("A", 99), ("B", 90), ("C", 60), ("D", 0)) for i in range(100)]
+    frame = spark.createDataFrame(prices, "id long, region string, settlement_date timestamp_ntz, rrp decimal(10,2)")
+    whole, recent = (series.latest_scoreable(series.lag_and_rolling(f)) for f in (frame, series.recent_rows(frame)))
+    assert sorted(whole.drop("frame_rows").collect()) == sorted(recent.drop("frame_rows").collect()) and whole.count() == 3

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspike.models import spike_model as sm
+from gridspike.operators import features as feat
 from gridspike.plans import model_jobs
 
 
@@ -68,6 +69,49 @@ def test_class_weight_needs_a_positive(spark, planted):
     assert counts.pos_weight == pytest.approx(counts.negatives / counts.positives)
 
 
+def test_spike_ahead_looks_at_the_next_rows_only(spark):
+    # Made-up series: spikes at rows 20 and 40 of 60, five minutes apart, ending after the cut.
+    start = dt.datetime(2026, 4, 30, 21, 5)
+    rows = [(region, start + dt.timedelta(minutes=5 * i), i, int(i in (20, 40))) for region in "AB" for i in range(60)]
+    frame = spark.createDataFrame(rows, "region string, settlement_date timestamp_ntz, n int, is_spike int")
+    found = {r.n: r for r in feat.with_spike_ahead(frame).where("region = 'A'").collect()}
+    assert sorted(found) == list(range(48))
+    assert [n for n in found if found[n].is_spike] == [n for n in found if any(n < s <= n + 12 for s in (20, 40))]
+    cut = dt.datetime(2026, 5, 1)
+    for n, row in found.items():
+        last = start + dt.timedelta(minutes=5 * (n + 12))
+        assert row.split == ("train" if last < cut else "test" if row.settlement_date >= cut else None)
+
+
+def test_models_are_fitted_anew_when_rows_or_settings_change(spark, planted, tmp_path):
+    root, few = str(tmp_path), sm.Learner(trees=2)
+    rows = sm.model_rows(planted, sm.NOWCAST)
+
+    def path(frame, learner=few):
+        model_jobs.current_model(spark, root, sm.NOWCAST, frame, learner)
+        return model_jobs.latest_model_path(spark, root, sm.NOWCAST)
+
+    first = path(rows)
+    assert path(rows.repartition(5).withColumn("temperature_2m", F.lit(1.0))) == first
+    second = path(rows.withColumn("total_demand", F.col("total_demand") + F.when(F.hour("settlement_date") == 3, 1).otherwise(0)))
+    assert second != first and path(rows, sm.Learner(trees=3)) != second
+
+
+def test_feature_sets_and_hour_ahead_jobs(spark, sf001):
+    few = sm.Learner(trees=3)
+    sets = {r.feature_set: r for r in model_jobs.compare_feature_sets(spark, sf001, few).collect()}
+    assert set(sets) == {"nowcast", "forecast_only", "forecast_only_no_temperature"}
+    assert all(0 <= r.auc <= 1 and r.train_rows > r.test_rows > 0 for r in sets.values())
+    ahead = model_jobs.train_hour_ahead_model(spark, sf001, few)
+    assert ahead.columns == ["region", "settlement_date", "spike_ahead", "probability", "predicted"]
+    assert 0 < ahead.count() < sets["nowcast"].test_rows
+    calibrated = model_jobs.risk_calibration(spark, sf001).collect()
+    for name in ("nowcast", "forecast_only"):
+        mine = [r for r in calibrated if r.model == name]
+        assert sum(r.rows for r in mine) == sets[name].test_rows
+        assert all(r.band <= 100 * r.mean_probability <= r.band + 10 and r.spike_rate == r.spikes / r.rows for r in mine)
+
+
 def test_nowcast_job_end_to_end(spark, sf001):
     scored = model_jobs.train_nowcast_model(spark, sf001)
     n = scored.count()
