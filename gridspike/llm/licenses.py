@@ -54,7 +54,7 @@ def read_rules(lines: list[str]) -> list[Rule]:
     for line in lines:
         if line.strip() and not line.startswith("#"):
             label, priority, keyword, expression = (part.strip() for part in line.split("|", 3))
-            rules.append(Rule(label, int(priority), keyword, re.compile(rf"(?<!\S)(?:{expression})(?!\S)")))
+            rules.append(Rule(label, int(priority), keyword, re.compile(rf"(?<![^ ])(?:{expression})(?![^ ])")))
     return rules
 
 

@@ -10,9 +10,12 @@ Candidates are then compared in double precision.
 Equal vectors are one entry with a count. Links leave a task as counts and as the few that connect its
 groups, never as all pairs. Cells with very many vectors are split over tasks.
 
-Defined cases: vectors that are null, zero or of another length than most, or that hold null or
-non-finite numbers, and vectors without a label link with nothing; repeated rows are copies of each
-other; an empty table gives an empty result.
+Vectors of different widths are never compared. Each width has codebooks of its own; one too rare
+for the sample has a single cell.
+
+Defined cases: vectors that are null or zero, or that hold null or non-finite numbers, and vectors
+without a label link with nothing; repeated rows are copies of each other; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -29,8 +32,8 @@ from gridspike.llm.staging import staged
 
 #: Vectors the codebooks are fitted on, and code words for each half.
 SAMPLE, CODE_WORDS = 10_000, 16
-#: Share of links to find if near copies differ evenly in all directions. On test data all were found.
-RECALL = 0.9999
+#: Share of links to find; less than 1 assumes that near copies differ evenly in all directions.
+RECALL = 1.0
 #: Vectors of one cell that a task compares with the cell's visitors.
 BLOCK_VECTORS = 4000
 
@@ -87,29 +90,43 @@ def visited_cells(first: np.ndarray, second: np.ndarray, most: float) -> list[tu
     return out
 
 
-def _filed(books, width: int, most: float):
+def _reach(cosine: float, recall: float, width: int) -> float:
+    """How far from a vector the cells may lie that it visits (squared distance).
+
+    Two vectors at the least cosine are this far apart. Across two cell borders, an even
+    difference in ``width`` directions stays within a chi-square quantile of its share.
+    """
+    most = 2 - 2 * cosine
+    if recall < 1:
+        most *= min(1.0, -2 * np.log(1 - recall) / width)
+    return float(most) + 1e-9
+
+
+def _filed(books, cosine: float, recall: float):
     """Task function: each vector's own cell and the cells it has to visit."""
-    shared = books
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = shared.value
         for batch in batches:
             raws = batch["vector"].to_pylist()
-            fits = [i for i, raw in enumerate(raws) if len(raw) == 8 * width]
-            if not fits:
-                continue
-            points = np.frombuffer(b"".join([raws[i] for i in fits]), dtype=np.float64).reshape(-1, width)
-            own_a, far_a = _margins(points[:, :first.shape[1]], first)
-            own_b, far_b = _margins(points[:, first.shape[1]:], second)
-            visits = [[a * len(second) + b for a, b in visited_cells(x, y, most)] for x, y in zip(far_a, far_b)]
-            picked = batch.take(pa.array(fits, pa.int64()))
-            yield pa.record_batch([*picked.columns, pa.array((own_a * len(second) + own_b).astype(np.int32)),
-                                   pa.array(visits, pa.list_(pa.int32()))], names=[*picked.schema.names, "cell", "visits"])
+            widths = np.array([len(raw) // 8 for raw in raws])
+            cells, visits = np.zeros(len(raws), np.int32), [[0]] * len(raws)
+            for width in set(widths.tolist()) & books.value.keys():
+                first, second = books.value[width]
+                mine = np.flatnonzero(widths == width)
+                points = np.frombuffer(b"".join([raws[i] for i in mine]), dtype=np.float64).reshape(-1, width)
+                own_a, far_a = _margins(points[:, :first.shape[1]], first)
+                own_b, far_b = _margins(points[:, first.shape[1]:], second)
+                cells[mine] = own_a * len(second) + own_b
+                most = _reach(cosine, recall, width)
+                for i, x, y in zip(mine, far_a, far_b):
+                    visits[i] = [a * len(second) + b for a, b in visited_cells(x, y, most)]
+            yield pa.record_batch([*batch.columns, pa.array(cells), pa.array(visits, pa.list_(pa.int32()))],
+                                  names=[*batch.schema.names, "cell", "visits"])
 
     return rows
 
 
-def _compared(least: float, width: int):
+def _compared(least: float):
     """Task function: rows sorted by unit, filed vectors first, to counts of links and connecting links."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +136,7 @@ def _compared(least: float, width: int):
             if not filed or not visitors:
                 return
             ids, copies = np.array([f[0] for f in filed]), np.array([f[1] for f in filed])
+            width = len(filed[0][2]) // 8
             matrix = np.frombuffer(b"".join([f[2] for f in filed]), dtype=np.float64).reshape(-1, width)
             queries = np.frombuffer(b"".join([v[2] for v in visitors]), dtype=np.float64).reshape(-1, width)
             groups, a, b, n = np.arange(len(ids)), [], [], []
@@ -159,6 +177,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, recall: flo
     spark = vectors.sparkSession
     rows = staged(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
                                  F.col("embedding").cast("array<double>").alias("embedding")).mapInArrow(_unit, _UNIT), "unit-vectors")
+    rows = rows.withColumn("label", F.concat(F.octet_length("vector").cast("string"), F.lit(":"), F.col("label")))
     usable = rows.where("vector is not null and label is not null")
     entries = staged(usable.groupBy("label", "vector_hash").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.min("vector").alias("vector"))
@@ -166,20 +185,14 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, recall: flo
     chosen = [r.vector for r in entries.select("vector").orderBy(F.xxhash64("vector")).limit(sample).collect()]
     if not chosen:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    lengths = [len(raw) // 8 for raw in chosen]
-    width = max(set(lengths), key=lengths.count)
-    points = np.frombuffer(b"".join([raw for raw in chosen if len(raw) == 8 * width]), dtype=np.float64).reshape(-1, width)
-    half = max(width // 2, 1)
-    books = spark.sparkContext.broadcast((fit_codebook(points[:, :half], code_words), fit_codebook(points[:, half:], code_words)))
-
-    # Two vectors at the least cosine are this far apart (squared). Across two cell borders, an even
-    # difference in ``width`` directions stays within a chi-square quantile of its share.
-    most = 2 - 2 * cosine
-    if recall < 1:
-        most *= min(1.0, -2 * np.log(1 - recall) / width)
-    most = float(most) + 1e-9
+    found = {}
+    for width in {len(raw) // 8 for raw in chosen} - {1}:
+        points = np.frombuffer(b"".join([raw for raw in chosen if len(raw) == 8 * width]), dtype=np.float64).reshape(-1, width)
+        half = width // 2
+        found[width] = fit_codebook(points[:, :half], code_words), fit_codebook(points[:, half:], code_words)
+    books = spark.sparkContext.broadcast(found)
     filed = staged(entries.select("label", "entry", "copies", "vector")
-                   .mapInArrow(_filed(books, width, most), "label string, entry bigint, copies bigint, vector binary, cell int, visits array<int>"), "filed-vectors")
+                   .mapInArrow(_filed(books, cosine, recall), "label string, entry bigint, copies bigint, vector binary, cell int, visits array<int>"), "filed-vectors")
     parts = filed.groupBy("label", "cell").agg(F.ceil(F.count("*") / block_vectors).cast("int").alias("parts"))
     kept = (filed.join(parts, ["label", "cell"])
             .select("label", "cell", F.pmod("entry", "parts").cast("int").alias("part"), F.lit(False).alias("visits"), "entry", "copies", "vector"))
@@ -187,7 +200,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, recall: flo
                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                 .select("label", "cell", "part", F.lit(True).alias("visits"), "entry", "copies", "vector"))
     found = staged(kept.unionByName(visitors).repartition("label", "cell", "part").sortWithinPartitions("label", "cell", "part", "visits")
-                   .mapInArrow(_compared(cosine, width), "a bigint, b bigint, n bigint"), "vector-links")
+                   .mapInArrow(_compared(cosine), "a bigint, b bigint, n bigint"), "vector-links")
 
     counts = found.groupBy(F.col("a").alias("entry")).agg(F.sum("n").alias("n"))
     groups = components(found.select("a", "b")).withColumnRenamed("id", "entry")

@@ -8,8 +8,8 @@ Payloads that other pages repeat are written once; the other pages get ``revisit
 refer to the page with the smallest page_id.
 
 Spark's own text source writes and reads the archives, so they can be in any store it reaches.
-Records are told apart by their version line. A payload that contains that line is cut inside
-it, so the line never occurs within a record.
+Records are told apart by their version line. A payload that contains its text is cut inside
+it, and a URL has its full stop escaped, so the line never occurs within a record.
 
 Defined cases: a null html is an empty payload; a null page_id or url has no header line and is
 read back as null; repeated rows are written as separate records; an empty table gives an empty
@@ -30,7 +30,8 @@ CHUNK_BYTES = 1 << 20
 #: Payloads below this size are always written in full.
 LEAST_SHARED_BYTES = 100
 
-_VERSION = "WARC/1.1\r\n"
+_FORMAT = "WARC/1.1"
+_VERSION = f"{_FORMAT}\r\n"
 _SEGMENTS = ("record_id string, page_id bigint, record_type string, refers_to bigint, segment int, "
              "payload binary, payload_bytes bigint, payload_digest string")
 _RECORDS = "page_id bigint, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string"
@@ -45,9 +46,9 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
               .agg(F.min("page_id").alias("owner"), F.count("*").alias("pages")).where("pages > 1").drop("pages"))
     revisit = F.col("owner").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("owner"))
 
-    # Cut inside any version line, then by size.
+    # Cut inside the text of a version line, then by size.
     written = F.when(revisit, F.lit("")).otherwise(F.col("html"))
-    parts = F.when(F.contains(written, F.lit(_VERSION)), F.split(written, r"(?<=WARC/1\.)(?=1\r\n)")).otherwise(F.array(written))
+    parts = F.when(F.contains(written, F.lit(_FORMAT)), F.split(written, r"(?<=WARC/1\.)(?=1)")).otherwise(F.array(written))
     chunks = F.flatten(F.transform(parts, lambda part: F.transform(
         F.sequence(F.lit(0), (F.greatest(F.octet_length(part) - 1, F.lit(0)) / chunk_bytes).cast("int")),
         lambda i: F.substring(part.cast("binary"), i * chunk_bytes + 1, F.lit(chunk_bytes)))))
@@ -66,7 +67,7 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
         line("WARC-Type", F.when(~first, F.lit("continuation")).when(F.col("revisit"), F.lit("revisit")).otherwise(F.lit("response"))),
         line("WARC-Record-ID", F.when(first, urn).otherwise(F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]+", "%20")),
+        line("WARC-Target-URI", F.replace(F.regexp_replace("url", r"[\x00-\x20]+", "%20"), F.lit(_FORMAT), F.lit("WARC/1%2E1"))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest")), first),
         line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), first & F.col("revisit")),
         line("WARC-Segment-Number", F.col("at") + 1, F.col("segments") > 1),

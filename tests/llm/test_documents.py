@@ -166,6 +166,7 @@ def test_license_mentions(spark, empty):
         "Apache License, Version 2.0; and CC BY-NC": ("apache-2,cc-by-nc", "apache-2,cc-by-nc"),
         "GNU Lesser General Public License v2.1": ("", "lgpl-2.1"),
         "GNU General Public License version 3 or later": ("", "gpl-3"),
+        "under the MIT License\u00a0and mit\u3000license": ("", ""),  # these blanks belong to words
         "limits and permits": ("", ""), "": ("", ""), None: ("", ""),
     }
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(cases)], SCHEMA)

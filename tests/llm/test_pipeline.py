@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -51,3 +52,16 @@ def test_only_the_toxic_row_goes(spark, tmp_path):
     clean = [(None, made_up_text(1000)), (None, made_up_text(1001)), (7000, made_up_text(1002))]
     found = left(corpus_pipeline.drop_toxic(spark, table(spark, [*learned, *clean, (None, toxic(1003)), (7000, toxic(1004))]), str(tmp_path)))
     assert [row for row in found if row[0] is None or row[0] >= 300] == sorted(clean, key=str)
+
+
+def test_clashing_columns_and_odd_texts(spark, tmp_path):
+    extra = {"n_words": F.lit(5), "n_removed": F.lit("x"), "spans": F.lit(1.5), "kept_text": F.col("doc_id"), "_text_id": F.lit(0)}
+    docs = table(spark, [(1, made_up_text(1)), (2, None), (3, ""), (4, made_up_text(1) + " " + made_up_text(2))]).withColumns(extra)
+    found = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert found.columns == docs.columns
+    rows = {r.doc_id: r for r in found.collect()}
+    assert all((r.n_words, r.n_removed, r.spans, r.kept_text) == (5, "x", 1.5, i) for i, r in rows.items())
+    assert rows[4].text == made_up_text(2)
+    spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

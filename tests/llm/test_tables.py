@@ -17,7 +17,8 @@ def test_archives_round_trip(spark):
     long = "<p>é</p>" * 400
     hostile = "WARC/1.1\r\nWARC-Type: response\r\n\r\n" * 5  # made up: looks like a record
     pages = [(1, "http://a/ b\r\nX: 1", long), (2, None, long), (3, "u", hostile), (4, "u", None), (5, "u", ""),
-             (6, "u", "small"), (7, "u", "small"), (8, "u", hostile), (9, "u", "WARC/1.1\r\n")]
+             (6, "u", "small"), (7, "u", "small"), (8, "u", hostile), (9, "u", "WARC/1.1\r\n"),
+             (10, "http://a/WARC/1.1", "WARC/1.1"), (11, "WARC/1.1", "x" * 93 + "WARC/1.1" + "y" * 50)]
     want = []
     for page_id, _, html in pages:
         payload = (html or "").encode()
@@ -44,12 +45,28 @@ def test_near_duplicate_vectors(spark):
     for _ in points:
         groups = np.array([groups[row].min() for row in linked])
     for block in (4000, 3):
-        found = {r.vec_id: r for r in vector_dups.near_duplicate_vectors(frame, recall=1.0, block_vectors=block).collect()}
+        found = {r.vec_id: r for r in vector_dups.near_duplicate_vectors(frame, block_vectors=block).collect()}
         assert [(found[i].n_links, found[i].component_id) for i in range(len(points))] == list(zip(linked.sum(1) - 1, groups))
         assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _, _ in odd)
     assert vector_dups.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_uneven_vectors_of_several_widths(spark):
+    # Made-up vectors whose near copies differ in a few directions only.
+    rng = np.random.default_rng(3)
+    cases = []
+    for width, count in ((768, 150), (12, 20), (1, 3)):
+        base = rng.normal(size=(count, width))
+        shift = np.zeros((count, width))
+        shift[:, :2] = rng.normal(size=(count, min(width, 2))) * 0.13 * np.sqrt(width)
+        cases += [*base, *(base + shift)]
+    frame = spark.createDataFrame([(i, p.tolist(), "a") for i, p in enumerate(cases)], "vec_id bigint, embedding array<double>, label string")
+    unit = [p / np.linalg.norm(p) for p in cases]
+    links = [sum(len(q) == len(p) and q @ p >= 0.98 for q in unit) - 1 for p in unit]
+    assert [r.n_links for r in vector_dups.near_duplicate_vectors(frame).orderBy("vec_id").collect()] == links
+    assert sum(links[:300]) > 100 and sum(links[300:340]) > 5
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1000, 1200)] + [(7, i) for i in range(2000, 2100)] + [(5, 5)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
