@@ -3,6 +3,9 @@
 Every stage takes (spark, docs, sf_dir) and returns a DataFrame. Its result is written as
 Parquet and read again as the next stage's ``docs``. All stages but the last return the
 columns of ``documents``; rows that a stage rejects are gone for the later ones.
+
+Null and empty texts pass the toxicity stage, and deduplication keeps one of them. Other columns keep their
+values, whatever their names. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,10 +40,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that others repeat; emptied documents go."""
-    cut = repeats.without_repeats(docs, keep_text=True)
-    length = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return (cut.where("n_removed = 0 or n_words > n_removed")
-            .withColumn("n_chars", length).withColumnRenamed("kept_text", "text").select(*docs.columns))
+    own = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    cut = repeats.without_repeats(docs.withColumnsRenamed(own), keep_text=True)
+    length = (F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("_own_n_chars"))
+              .cast(docs.schema["n_chars"].dataType))
+    left = cut.where("n_removed = 0 or n_words > n_removed").withColumn("_own_n_chars", length)
+    return left.select(*[F.col({"text": "kept_text"}.get(c, own.get(c, c))).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
