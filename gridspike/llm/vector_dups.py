@@ -3,8 +3,10 @@
 Vectors are scaled to length one and cut in half. Each half has a codebook of its own, fitted on a
 bounded sample; the pairs of nearest code words form a grid of cells, in which every vector is filed.
 To find the neighbours of a vector, cells are visited from the nearest outwards. How far a vector
-lies from a cell bounds how similar anything in it can be. The visit ends when the cells left would
-hold fewer links than the target recall allows; with a ``recall`` of 1 it ends when none can hold any.
+lies from a cell bounds how similar anything in it can be. With a ``recall`` of 1, the visit ends when
+the cells left can't hold any link. Below that, it ends when they would hold fewer links than the recall
+allows if near copies differed evenly in all directions. As they may not, some vectors are first compared
+with the whole table, and visits go further than any link found that way needs.
 Candidates are then compared in double precision.
 
 Equal vectors are one entry with a count. Links leave a task as counts and as the few that connect its
@@ -32,8 +34,10 @@ from gridspike.llm.staging import staged
 
 #: Vectors the codebooks are fitted on, and code words for each half.
 SAMPLE, CODE_WORDS = 10_000, 16
-#: Share of links to find; less than 1 assumes that near copies differ evenly in all directions.
-RECALL = 1.0
+#: Share of links to find.
+RECALL = 0.9999
+#: Vectors of each width compared with the whole table, and how much further visits go than their links need.
+PROBES, MARGIN = 256, 1.25
 #: Vectors of one cell that a task compares with the cell's visitors.
 BLOCK_VECTORS = 4000
 
@@ -90,19 +94,37 @@ def visited_cells(first: np.ndarray, second: np.ndarray, most: float) -> list[tu
     return out
 
 
-def _reach(cosine: float, recall: float, width: int) -> float:
+def _even_reach(cosine: float, recall: float, width: int) -> float:
     """How far from a vector the cells may lie that it visits (squared distance).
 
     Two vectors at the least cosine are this far apart. Across two cell borders, an even
     difference in ``width`` directions stays within a chi-square quantile of its share.
     """
-    most = 2 - 2 * cosine
-    if recall < 1:
-        most *= min(1.0, -2 * np.log(1 - recall) / width)
-    return float(most) + 1e-9
+    share = 1.0 if recall >= 1 else min(1.0, -2 * np.log(1 - recall) / width)
+    return float((2 - 2 * cosine) * share) + 1e-9
+
+
+def _measured(probes, cosine: float):
+    """Task function: how far the probes have to reach to the cells of their links, by width."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        needed = dict.fromkeys(probes.value, 0.0)
+        for batch in batches:
+            raws = batch["vector"].to_pylist()
+            for width, (first, second, queries, far_a, far_b) in probes.value.items():
+                points = np.frombuffer(b"".join([raw for raw in raws if len(raw) == 8 * width]), dtype=np.float64).reshape(-1, width)
+                close = points @ queries.T >= cosine
+                hits, asked = np.nonzero(close)
+                if len(hits):
+                    own_a, _ = _margins(points[hits, :first.shape[1]], first)
+                    own_b, _ = _margins(points[hits, first.shape[1]:], second)
+                    needed[width] = max(needed[width], (far_a[asked, own_a] + far_b[asked, own_b]).max())
+        yield pa.record_batch([pa.array(needed, pa.int32()), pa.array(needed.values(), pa.float64())], names=["width", "needed"])
 
+    return rows
 
-def _filed(books, cosine: float, recall: float):
+
+def _filed(books):
     """Task function: each vector's own cell and the cells it has to visit."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +133,12 @@ def _filed(books, cosine: float, recall: float):
             widths = np.array([len(raw) // 8 for raw in raws])
             cells, visits = np.zeros(len(raws), np.int32), [[0]] * len(raws)
             for width in set(widths.tolist()) & books.value.keys():
-                first, second = books.value[width]
+                first, second, most = books.value[width]
                 mine = np.flatnonzero(widths == width)
                 points = np.frombuffer(b"".join([raws[i] for i in mine]), dtype=np.float64).reshape(-1, width)
                 own_a, far_a = _margins(points[:, :first.shape[1]], first)
                 own_b, far_b = _margins(points[:, first.shape[1]:], second)
                 cells[mine] = own_a * len(second) + own_b
-                most = _reach(cosine, recall, width)
                 for i, x, y in zip(mine, far_a, far_b):
                     visits[i] = [a * len(second) + b for a, b in visited_cells(x, y, most)]
             yield pa.record_batch([*batch.columns, pa.array(cells), pa.array(visits, pa.list_(pa.int32()))],
@@ -185,14 +206,21 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, recall: flo
     chosen = [r.vector for r in entries.select("vector").orderBy(F.xxhash64("vector")).limit(sample).collect()]
     if not chosen:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    found = {}
+    books, probes = {}, {}
     for width in {len(raw) // 8 for raw in chosen} - {1}:
         points = np.frombuffer(b"".join([raw for raw in chosen if len(raw) == 8 * width]), dtype=np.float64).reshape(-1, width)
-        half = width // 2
-        found[width] = fit_codebook(points[:, :half], code_words), fit_codebook(points[:, half:], code_words)
-    books = spark.sparkContext.broadcast(found)
+        half, queries = width // 2, points[:PROBES]
+        first, second = fit_codebook(points[:, :half], code_words), fit_codebook(points[:, half:], code_words)
+        books[width] = first, second, _even_reach(cosine, recall, width)
+        probes[width] = first, second, queries, _margins(queries[:, :half], first)[1], _margins(queries[:, half:], second)[1]
+    if recall < 1:
+        measured = entries.select("vector").mapInArrow(_measured(spark.sparkContext.broadcast(probes), cosine), "width int, needed double")
+        for width, needed in measured.groupBy("width").agg(F.max("needed")).collect():
+            first, second, most = books[width]
+            books[width] = first, second, min(max(most, MARGIN * needed), _even_reach(cosine, 1, width))
+    books = spark.sparkContext.broadcast(books)
     filed = staged(entries.select("label", "entry", "copies", "vector")
-                   .mapInArrow(_filed(books, cosine, recall), "label string, entry bigint, copies bigint, vector binary, cell int, visits array<int>"), "filed-vectors")
+                   .mapInArrow(_filed(books), "label string, entry bigint, copies bigint, vector binary, cell int, visits array<int>"), "filed-vectors")
     parts = filed.groupBy("label", "cell").agg(F.ceil(F.count("*") / block_vectors).cast("int").alias("parts"))
     kept = (filed.join(parts, ["label", "cell"])
             .select("label", "cell", F.pmod("entry", "parts").cast("int").alias("part"), F.lit(False).alias("visits"), "entry", "copies", "vector"))
