@@ -149,17 +149,38 @@ def test_packing(docs, texts, empty):
     assert packing.packed_documents(empty, path).count() == 0
 
 
-def test_byte_bpe_equals_tiktoken_and_round_trips(spark, docs, texts, empty):
-    ranks = byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    codec = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    short = [(i, t) for i, t in texts if len(t or "") < 5000]
-    found = rows(byte_bpe.encode(docs.where("text is null or length(text) < 5000"), ranks, block_bytes=4000))
-    for i, t in short:
-        assert np.frombuffer(found[i].ids, dtype="<u4").tolist() == codec.encode_ordinary(t or "")
+@pytest.fixture(scope="module")
+def ranks(spark):
+    return byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+
+
+@pytest.fixture(scope="module")
+def codec(ranks):
+    return tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_byte_bpe_equals_tiktoken_and_round_trips(docs, texts, empty, ranks, codec):
+    found = rows(byte_bpe.encode(docs, ranks, block_bytes=4000))
+    digests = rows(byte_bpe.encode(docs, ranks, digests=True))
+    for i, t in texts:
+        ids = codec.encode_ordinary(t or "")
+        assert np.frombuffer(found[i].ids, dtype="<u4").tolist() == ids
         assert bytes(found[i].decoded) == (t or "").encode()
+        assert tuple(digests[i]) == (i, len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                                     hashlib.sha256((t or "").encode()).hexdigest())
     assert byte_bpe.encode(empty, ranks).count() == 0
 
 
+def test_byte_bpe_of_very_long_words(spark, ranks, codec):
+    rng = random.Random(8)
+    letters = "".join(rng.choices("etaoinshrdlu", k=100_000))
+    cases = [letters, "é漢ñ" * 700, "-" * 1001, " " * 777 + "x", "a" * 5003, "=-" * 400, "\n" * 300, "x" * 256, "y" * 257]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(cases)], SCHEMA)
+    found = rows(byte_bpe.encode(docs, ranks))
+    for i, t in enumerate(cases):
+        assert np.frombuffer(found[i].ids, dtype="<u4").tolist() == codec.encode_ordinary(t)
+
+
 def test_license_mentions(spark, empty):
     cases = {
         "Used under the MIT License, see file": ("mit", "mit"),
