@@ -6,9 +6,9 @@ rewritten what came earlier. Rendering a turn once more without its text shows w
 stands inside it, which is what a loss mask needs.
 
 The result has one row per turn, in order, so a conversation of any length streams through
-its task. Long conversations are rendered in overlapping stretches: a stretch is only begun
-when the template gives the turn before it the same output there; otherwise whole prefixes
-are rendered on.
+its task. Whole prefixes are rendered, which takes time with the square of a conversation's
+length but shows every late rewrite. For a template declared ``independent``, which writes each
+turn alike whatever came before, long conversations are rendered in overlapping stretches.
 
 Defined cases: a null role or text is empty; repeated turns are formatted one after the other,
 ordered by role and text; turns with a null conv_id form one conversation; an empty table gives
@@ -72,30 +72,31 @@ class Rendered(NamedTuple):
 
 
 class IncrementalRenderer:
-    """Feeds turns to a template one by one and tells what each adds."""
+    """Feeds turns to a template one by one and tells what each adds.
 
-    def __init__(self, template: Template, stretch: int = STRETCH) -> None:
-        self.template, self.stretch = template, stretch
+    ``independent`` declares that the template writes a turn alike whatever came before it.
+    """
+
+    def __init__(self, template: Template, independent: bool = False) -> None:
+        self.template, self.independent = template, independent
         self.turns: list[Turn] = []
-        self.output, self.added = "", ""
+        self.output = ""
 
     def add(self, role: str, text: str) -> Rendered:
-        if len(self.turns) >= self.stretch and len(self.turns) % self.stretch == 0:
-            last = self.turns[-2:]
-            alone = self.template(last)
-            if alone == self.template(last[:1]) + self.added:
-                self.turns, self.output = last, alone
+        if self.independent and len(self.turns) == STRETCH:
+            self.turns = self.turns[-1:]
+            self.output = self.template(self.turns)
         before = self.output
         self.turns.append((role, text))
         self.output = self.template(self.turns)
         same = len(before) if self.output.startswith(before) else _common(before, self.output)
-        self.added = self.output[same:]
+        added = self.output[same:]
         bare = self.template([*self.turns[:-1], (role, "")])[same:]
-        start = _common(bare, self.added)
-        return Rendered(self.added, start, len(self.added) - (len(bare) - start), same < len(before))
+        start = _common(bare, added)
+        return Rendered(added, start, len(added) - (len(bare) - start), same < len(before))
 
 
-def _formatted(template: Template, learned_role: str):
+def _formatted(template: Template, learned_role: str, independent: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         renderer, current = None, None
         kinds = (pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.bool_(), pa.bool_())
@@ -103,7 +104,7 @@ def _formatted(template: Template, learned_role: str):
             out = []
             for conv_id, turn, role, text in zip(*(batch[c].to_pylist() for c in ("conv_id", "turn", "role", "text"))):
                 if renderer is None or conv_id != current:
-                    renderer, current = IncrementalRenderer(template), conv_id
+                    renderer, current = IncrementalRenderer(template, independent), conv_id
                 new = renderer.add(role, text)
                 out.append((conv_id, turn, new.formatted, new.text_start, new.text_end, role == learned_role, new.rewritten))
             if out:
@@ -113,17 +114,19 @@ def _formatted(template: Template, learned_role: str):
     return rows
 
 
-def format_turns(turns: DataFrame, template: Template = marked_turns, learned_role: str = "assistant") -> DataFrame:
+def format_turns(turns: DataFrame, template: Template = marked_turns, learned_role: str = "assistant",
+                 independent: bool = False) -> DataFrame:
     """What ``template`` writes for every turn, in conversation order within each partition.
 
     ``text_start`` and ``text_end`` bound the turn's text in ``formatted``; ``learned`` marks turns that
     count for the loss; ``rewritten`` marks turns for which the template changed earlier output, which
-    such a row then repeats from the first change on.
+    such a row then repeats from the first change on. ``independent`` declares that the template writes a turn
+    alike whatever came before it, which keeps long conversations fast.
     """
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
                         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     return (rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .mapInArrow(_formatted(template, learned_role), _TURNS))
+            .mapInArrow(_formatted(template, learned_role, independent), _TURNS))
 
 
 def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,4 +167,4 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     Returns conv_id, n_turns, turns_sha256 (of role, line break, text, line break per turn), loss_chars
     and loss_sha256 (of the assistant's texts under the loss mask) and formatted_chars.
     """
-    return format_turns(turns).mapInArrow(_read_back, _DIGESTS)
+    return format_turns(turns, independent=True).mapInArrow(_read_back, _DIGESTS)

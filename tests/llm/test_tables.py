@@ -96,6 +96,14 @@ def test_rewritten_history_is_detected():
     assert [renderer.add("user", text).rewritten for text in ("a", "long", "b")] == [False, False, True]
 
 
+def test_late_rewrites_of_old_turns_are_detected():
+    def counted(turns):  # the first turn tells when a conversation has become long
+        return ("long:" if len(turns) > 150 else "short:") + "".join(f"{r}:{x};" for r, x in turns)
+
+    renderer = chat.IncrementalRenderer(counted)
+    assert [i for i in range(200) if renderer.add("user", f"turn {i}").rewritten] == [150]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
