@@ -1,10 +1,13 @@
 """Landed price lines and weather replies against their DuckDB reference SQL."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from gridspike import reference_sql
 from gridspike.functions import parsing as P
+from gridspike.operators import ingest
 from gridspike.plans import ingest_jobs
 from tests.compare import assert_same, duck
 
@@ -65,3 +68,20 @@ def test_price_load_rerun_changes_nothing(spark, sf001, tmp_path):
     cols = ["id", "region", "settlement_date", "total_demand", "rrp", "period_type"]
     assert first.select(cols).exceptAll(again.select(cols)).count() == 0
     assert again.count() == first.count()
+
+
+@pytest.fixture
+def typed(spark):
+    """Made-up lines: files 1 and 4 are sound, files 2 and 3 each have a bad price and share the interval 00:10."""
+    lines = [(1, 1, "00:05", "50"), (2, 1, "00:05", "60"), (2, 2, "00:10", "400"), (2, 3, "00:15", "70"), (2, 4, "00:20", "x"),
+             (3, 1, "00:10", "80"), (3, 2, "00:25", "x"), (4, 1, "00:05", "55")]
+    return ingest.type_lines(spark.createDataFrame(
+        [(b, n, dt.datetime(2026, 1, 2, b), "A", f"2026-01-01 {at}:00", "5000", price, "TRADE") for b, n, at, price in lines],
+        "batch_id bigint, line_no int, landed_at timestamp_ntz, region string, settlement_date string, "
+        "total_demand string, rrp string, period_type string"))
+
+
+def test_conflicting_revisions_do_not_multiply_lines(typed):
+    conflicts = ingest.conflicting_revisions(typed)
+    assert [(r.versions, r.files) for r in conflicts.collect()] == [(2, 2)]
+    assert "Expand" not in conflicts._jdf.queryExecution().optimizedPlan().toString()
