@@ -85,3 +85,11 @@ def test_conflicting_revisions_do_not_multiply_lines(typed):
     conflicts = ingest.conflicting_revisions(typed)
     assert [(r.versions, r.files) for r in conflicts.collect()] == [(2, 2)]
     assert "Expand" not in conflicts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rejected_file_losses_read_the_lines_twice(spark, typed):
+    names = spark.createDataFrame([(2, "two.csv")], "batch_id bigint, file_name string")
+    losses = ingest.rejected_file_losses(typed, names, typed.select("region", "settlement_date").limit(0))
+    assert {tuple(r) for r in losses.collect()} == {(2, "two.csv", 1, 2, 1, 1), (3, None, 1, 1, 0, 0)}
+    # Once for the status of the files (needed at two places) and once for the intervals; the names are one more.
+    assert losses._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 4
