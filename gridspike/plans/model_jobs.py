@@ -184,11 +184,11 @@ def compare_feature_sets(spark: SparkSession, root: str, learner: sm.Learner = s
         features.unpersist()
 
 
-def forecast_threshold_tuning(spark: SparkSession, root: str) -> DataFrame:
+def forecast_threshold_tuning(spark: SparkSession, root: str, learner: sm.Learner = sm.Learner()) -> DataFrame:
     """Alert-threshold sweep on the forecast-only model's test probabilities."""
     fs = sm.FORECAST_ONLY
     rows = sm.model_rows(_features(spark, root), fs)
-    model = current_model(spark, root, fs, rows)
+    model = current_model(spark, root, fs, rows, learner)
     scored = sm.score(model, rows.where(F.col("split") == "test"))
     return ev.probability_sweep(scored)
 

@@ -112,6 +112,21 @@ def test_feature_sets_and_hour_ahead_jobs(spark, sf001):
         assert all(r.band <= 100 * r.mean_probability <= r.band + 10 and r.spike_rate == r.spikes / r.rows for r in mine)
 
 
+def test_threshold_sweep_and_importances_of_saved_models(spark, sf001):
+    few = sm.Learner(trees=4)
+    sweep = model_jobs.forecast_threshold_tuning(spark, sf001, few).collect()
+    assert [r.threshold for r in sweep] == [0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99]
+    assert all(a.alerts >= b.alerts and a.caught >= b.caught for a, b in zip(sweep, sweep[1:]))
+    tested = spark.read.parquet(model_jobs.latest_model_path(spark, sf001, sm.FORECAST_ONLY) + "/reports/test_scores")
+    assert sweep[0].alerts == tested.where("probability >= 0.5").count() > 0
+    model_jobs.train_and_evaluate(spark, sf001, sm.NOWCAST, few)
+    report = model_jobs.feature_importance_report(spark, sf001).collect()
+    for name, inputs in (("nowcast", sm.NOWCAST_INPUTS), ("forecast_only", sm.FORECAST_INPUTS)):
+        mine = sorted((r for r in report if r.model == name), key=lambda r: r.rank)
+        assert set(inputs) < {r.feature for r in mine} and sum(r.importance for r in mine) == pytest.approx(1.0)
+        assert [r.importance for r in mine] == sorted((r.importance for r in mine), reverse=True)
+
+
 def test_nowcast_job_end_to_end(spark, sf001):
     scored = model_jobs.train_nowcast_model(spark, sf001)
     n = scored.count()
