@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,19 @@ def test_models_are_fitted_anew_when_rows_or_settings_change(spark, planted, tmp
     assert second != first and path(rows, sm.Learner(trees=3)) != second
 
 
+def test_absent_models_are_fitted_at_the_same_time(spark, planted, tmp_path, monkeypatch):
+    together, fit = threading.Barrier(2, timeout=60), sm.fit
+
+    def wait_for_the_other(*args):
+        together.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(sm, "fit", wait_for_the_other)
+    sets = {fs: sm.model_rows(planted, fs) for fs in (sm.NOWCAST, sm.FORECAST_ONLY)}
+    nowcast, forecast = model_jobs.current_models(spark, str(tmp_path), sets, sm.Learner(trees=1))
+    assert nowcast.names()[:7] == list(sm.NOWCAST_INPUTS) and forecast.names()[:7] == list(sm.FORECAST_INPUTS)
+
+
 def test_feature_sets_and_hour_ahead_jobs(spark, sf001):
     few = sm.Learner(trees=3)
     sets = {r.feature_set: r for r in model_jobs.compare_feature_sets(spark, sf001, few).collect()}
