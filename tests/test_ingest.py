@@ -93,3 +93,11 @@ def test_rejected_file_losses_read_the_lines_twice(spark, typed):
     assert {tuple(r) for r in losses.collect()} == {(2, "two.csv", 1, 2, 1, 1), (3, None, 1, 1, 0, 0)}
     # Once for the status of the files (needed at two places) and once for the intervals; the names are one more.
     assert losses._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 4
+
+
+def test_numbers_parsed_together_equal_those_of_the_column_functions(spark):
+    texts = ["1", "-1.005", "1.005", "-0.00", "00000000012.5", "12345678.99", "99999999.995", "99999999.994", "123456789",
+             "-12345678.1", "0" * 40 + "7.125", "1" * 40, "1.", "-", ".5", "", " 1", "1\n", "+1", "1e3", "\u0663", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    together = P.with_parsed_number(df, "t", "v", "s").select("t", "v", "s")
+    assert together.collect() == df.select("t", P.parse_decimal("t").alias("v"), P.number_status("t").alias("s")).collect()
